@@ -60,21 +60,34 @@ def long_facts(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.long_facts(cells(spark, folder), headers(spark, folder), firm_rows(spark, folder))
 
 
+_METADATA: dict[tuple, object] = {}
+
+
 def indicator_names(spark: SparkSession, folder: str) -> list[str]:
     """Distinct indicator captions found in value headers, core ones first.
 
     Header metadata only (at most a few hundred captions), collected to name the
-    panel columns.
+    panel columns; remembered per header table within the process.
     """
+    memo = ("names", tables.stage_path(spark, "headers", _key(folder, STATEMENT_TABLES)))
+    if memo in _METADATA:
+        return list(_METADATA[memo])
     found = [r[0] for r in headers(spark, folder).where(F.col("role") == "value")
              .select("indicator").distinct().collect()]
     core = [c for c in spec.CORE_INDICATORS if c in found]
-    return core + sorted(c for c in found if c not in spec.CORE_INDICATORS)
+    names = core + sorted(c for c in found if c not in spec.CORE_INDICATORS)
+    _METADATA[memo] = names
+    return list(names)
 
 
 def check_year_columns(spark: SparkSession, folder: str) -> None:
     """Refuse exports that have a header row but no year column."""
+    memo = ("year_check", tables.stage_path(spark, "headers", _key(folder, STATEMENT_TABLES)))
+    if memo in _METADATA:
+        return
     bad = ingest.files_without_year_column(headers(spark, folder)).limit(10).collect()
+    if not bad:
+        _METADATA[memo] = True
     if bad:
         names = ", ".join(f"{r.file_id} ({r.file_name})" for r in bad)
         raise ValueError(f"exports without a year column: {names}")
@@ -113,3 +126,31 @@ def full_panel(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, s
         partition_by=["year"])
     return df.select("ticker", "exchange", F.col("year").cast("int").alias("year"),
                      *cols.values()), cols
+
+
+def annotated_panel(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, str]]:
+    """Every full-panel row with its cleaning flags, filled stocks, features and label."""
+    from panelrisk.operators import cleaning
+
+    panel, cols = full_panel(spark, folder)
+    path = tables.stage_path(spark, "annotated", _key(folder, ALL_TABLES, columns=cols))
+    df = tables.materialize(
+        spark, lambda: cleaning.annotate(panel, cols, finance_tickers(spark, folder)), path)
+    return df, cols
+
+
+def featured(spark: SparkSession, folder: str) -> DataFrame:
+    """The featured table, stored partitioned by year."""
+    from panelrisk.operators import cleaning
+
+    ann, cols = annotated_panel(spark, folder)
+    path = tables.stage_path(spark, "featured", _key(folder, ALL_TABLES, columns=cols))
+    df = tables.materialize(spark, lambda: cleaning.featured(ann), path, partition_by=["year"])
+    return df.select(*[F.col(c).cast("int").alias(c) if c in ("year", "target") else F.col(c)
+                       for c in cleaning.FEATURED_COLUMNS])
+
+
+def supervised(spark: SparkSession, folder: str, exclude_finance: bool = False) -> DataFrame:
+    from panelrisk.operators import cleaning
+
+    return cleaning.supervised(featured(spark, folder), exclude_finance)
