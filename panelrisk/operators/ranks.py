@@ -14,10 +14,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+# Distinct values one window task may sort; larger groups are split into range buckets.
+PER_TASK_VALUES = 2_000_000
 _G = "_group"
 
 
+def bucket_count(counts: DataFrame, by: list[str], per_task: int = PER_TASK_VALUES) -> int:
+    """Range buckets needed so no bucket of a group exceeds ``per_task`` distinct values
+    (balanced buckets assumed; approximate boundaries leave headroom of 4x)."""
+    g = _groups(by)
+    if not by and _G not in counts.columns:
+        counts = counts.withColumn(_G, F.lit(0))
+    largest = counts.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+    if largest <= per_task:
+        return 1
+    return int(4 * -(-largest // per_task))
+
+
 def _groups(by: list[str]) -> list[str]:
     return list(by) if by else [_G]
 
@@ -30,15 +43,29 @@ def value_counts(df: DataFrame, by: list[str], value: str, extra: dict[str, Colu
 
 
 def cumulate(counts: DataFrame, by: list[str], value: str, weights: list[str],
-             buckets: int = DEFAULT_BUCKETS, descending: bool = False) -> DataFrame:
+             buckets: int | None = None, descending: bool = False) -> DataFrame:
     """Add ``<w>_below`` (sum of ``w`` over strictly smaller values, or strictly larger
     when ``descending``) and ``<w>_total`` (group total) for every weight column.
 
     ``counts`` holds one row per group and distinct value (see ``value_counts``).
+    ``buckets`` defaults to ``bucket_count``: one bucket (a plain window per
+    group) while every group fits a task, range buckets beyond.
     """
     g = _groups(by)
     if not by and _G not in counts.columns:
         counts = counts.withColumn(_G, F.lit(0))
+    if buckets is None:
+        buckets = bucket_count(counts, by)
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    if buckets <= 1:
+        wb = Window.partitionBy(*g).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        wall = Window.partitionBy(*g)
+        out = counts.select(
+            *counts.columns,
+            *[F.coalesce(F.sum(w).over(wb), F.lit(0)).alias(f"{w}_below") for w in weights],
+            *[F.sum(w).over(wall).alias(f"{w}_total") for w in weights],
+        )
+        return out if by else out.drop(_G)
     probs = [i / buckets for i in range(1, buckets)]
     # one row per group; groups are few (features, classes, models, years)
     bounds = counts.groupBy(*g).agg(F.percentile_approx(value, probs, 1000).alias("_bounds"))
@@ -56,7 +83,6 @@ def cumulate(counts: DataFrame, by: list[str], value: str, weights: list[str],
     )
     # groups by buckets rows at most
     joined = b.join(F.broadcast(offs), g + ["_bucket"])
-    order = v.desc() if descending else v.asc()
     wb = Window.partitionBy(*g, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     out = joined.select(
         *[c for c in b.columns if c != "_bucket"],
@@ -67,7 +93,7 @@ def cumulate(counts: DataFrame, by: list[str], value: str, weights: list[str],
 
 
 def average_ranks(df: DataFrame, by: list[str], value: str, extra: dict[str, Column] | None = None,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Per group and distinct value: ``cnt``, ``cnt_below``, ``cnt_total`` and ``rank``,
     the 1-based average rank shared by tied values."""
     counts = value_counts(df, by, value, extra)
@@ -82,7 +108,7 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
 
 
 def quantiles(df: DataFrame, by: list[str], value: str, probs: dict[str, float],
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """Exact linear quantiles at position (n - 1) q per group, one column per name in ``probs``.
 
     Each distinct value knows its rank interval, so the two order statistics a
