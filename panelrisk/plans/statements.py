@@ -166,3 +166,36 @@ def export_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return joined.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
         "file_name", "ticker", F.col("year").cast("int").alias("year"), "indicator", "scope",
         "old_value", "new_value")
+
+
+def _fresh_root(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    return f"{tables.work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def incremental_statement_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Upsert exports into a stored panel batch by batch, in arrival order (by upload
+    year), replaying the last batch as a restart would; returns the stored panel."""
+    from panelrisk.streaming.incremental import PanelStore, arrival_batches
+
+    cells = stages.cells(spark, folder)
+    files = stages.export_files(spark, folder)
+    st = PanelStore(spark, store or _fresh_root(spark, "panel-store"))
+    batches = arrival_batches(files)
+    for ids in batches:
+        st.apply_batch(cells, files.where(F.col("file_id").isin(ids)))
+    if batches:
+        st.apply_batch(cells, files.where(F.col("file_id").isin(batches[-1])))
+    return st.panel().select(*PANEL_COLUMNS)
+
+
+def stream_statement_exports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Read sheet cells as a stream (the register as a static table) and maintain the
+    core panel; returns the panel once everything available is processed."""
+    from panelrisk.streaming.stream import StreamingPanel
+
+    root = root or _fresh_root(spark, "panel-stream")
+    sp = StreamingPanel(spark, root, stages.export_files(spark, folder))
+    sp.run(tables.table_path(folder, "sheet_cells"), tables.SHEET_CELLS_SCHEMA, f"{root}/checkpoint")
+    return sp.panel().select(*PANEL_COLUMNS)
