@@ -34,7 +34,7 @@ def normalized_files(export_files: DataFrame) -> DataFrame:
         "uploaded_at",
         F.struct(
             F.col("uploaded_at").isNull().alias("no_time"),
-            F.coalesce(-F.unix_micros("uploaded_at"), F.lit(0)).alias("neg_time"),
+            F.coalesce(-F.unix_micros(F.col("uploaded_at").cast("timestamp")), F.lit(0)).alias("neg_time"),
             (-F.col("file_id")).alias("neg_file"),
         ).alias("recency"),
     )

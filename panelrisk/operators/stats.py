@@ -127,7 +127,7 @@ def collinearity(pearson_df: DataFrame, vif_df: DataFrame, features: list[str] |
         "feature_a", "feature_b", "abs_r", "level", "keep_all")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _exact_p(u: pd.Series, n1: pd.Series, n2: pd.Series, use: pd.Series) -> pd.Series:
     # Spark evaluates the UDF on every row, so the flag decides where the work is done
     return pd.Series([sf.mann_whitney_exact_p(float(a), int(b), int(c)) if ok else float("nan")

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from panelrisk import spec
 from panelrisk.operators import metrics
+from panelrisk.sources import tables
 
 SCALED = [f"{c}_scaled" for c in spec.MODEL_FEATURES]
 UNSCALED = list(spec.MODEL_FEATURES)
@@ -159,45 +160,44 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.withColumn("score", s.cast("double")).drop(*drop)
 
 
-def _fit_many(family: Family, params_list: list[dict], train: DataFrame, parallelism: int) -> list[PipelineModel]:
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(lambda p: fit(family, p, train), params_list))
+def fold_metrics(family: Family, params: dict, train: DataFrame, held_out: DataFrame,
+                 cut: float = spec.DEFAULT_CUT) -> tuple[float, float | None]:
+    """Fit on ``train`` and return (F2 at ``cut``, ROC AUC) on ``held_out``; the fitted
+    model is dropped as soon as it has scored."""
+    model = fit(family, params, train)
+    sc = score(model, held_out).select(F.lit("m").alias("model"), F.col("target").alias("label"), "score")
+    r = metrics.confusion(sc, ["model"], cut=cut).join(metrics.roc_auc(sc, ["model"]), "model").first()
+    return float(r["f2"]), (None if r["auc"] is None else float(r["auc"]))
 
 
 def cross_validate(family: Family, folded: DataFrame, candidates: list[dict], k: int = spec.FOLDS,
                    parallelism: int = 4, cut: float = spec.DEFAULT_CUT) -> DataFrame:
     """Per candidate and fold: F2 at ``cut`` and AUC on the held-out fold.
 
-    ``folded`` carries a ``fold`` column. Returns ``(candidate, fold, f2, auc)``.
+    ``folded`` carries a ``fold`` column. Each (distinct setting, fold) is one
+    task on a driver thread that keeps only its two numbers. Returns
+    ``(candidate, fold, f2, auc)``.
     """
     keys = [mllib_key(family, p) for p in candidates]
     unique = list(dict.fromkeys(keys))
     first = {kk: candidates[keys.index(kk)] for kk in unique}
-    parts = []
-    for fold in range(k):
-        tr = folded.where(F.col("fold") != fold).cache()
+    tasks = [(ui, fold) for fold in range(k) for ui in range(len(unique))]
+
+    def run(task):
+        ui, fold = task
+        tr = folded.where(F.col("fold") != fold)
         te = folded.where(F.col("fold") == fold)
-        models = _fit_many(family, [first[kk] for kk in unique], tr, parallelism)
-        for ui, m in enumerate(models):
-            parts.append(score(m, te).select(F.lit(ui).alias("u"), F.lit(fold).alias("fold"),
-                                             F.col("target").alias("label"), "score"))
-        tr.unpersist()
-    allscores = parts[0]
-    for p in parts[1:]:
-        allscores = allscores.unionByName(p)
-    allscores = allscores.cache()
-    conf = metrics.confusion(allscores, ["u", "fold"], cut=cut).select("u", "fold", "f2")
-    auc = metrics.roc_auc(allscores, ["u", "fold"])
-    per_unique = {(r["u"], r["fold"]): (r["f2"], r["auc"]) for r in conf.join(auc, ["u", "fold"]).collect()}
-    allscores.unpersist()
+        return task, fold_metrics(family, first[unique[ui]], tr, te, cut)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        per_unique = dict(pool.map(run, tasks))
     rows = []
     for ci, kk in enumerate(keys):
         ui = unique.index(kk)
         for fold in range(k):
             f2, a = per_unique[(ui, fold)]
-            rows.append((ci, fold, float(f2), None if a is None else float(a)))
-    spark = folded.sparkSession
-    return spark.createDataFrame(rows, "candidate int, fold int, f2 double, auc double")
+            rows.append((ci, fold, f2, a))
+    return folded.sparkSession.createDataFrame(rows, "candidate int, fold int, f2 double, auc double")
 
 
 def pick_best(cv: DataFrame) -> tuple[int, float]:
@@ -210,10 +210,15 @@ def pick_best(cv: DataFrame) -> tuple[int, float]:
 def oof_scores(family: Family, params: dict, folded: DataFrame, k: int = spec.FOLDS,
                parallelism: int = 4) -> DataFrame:
     """Every training row scored by the candidate fitted on the other folds."""
-    trains = [folded.where(F.col("fold") != f) for f in range(k)]
+    def run(f: int) -> DataFrame:
+        model = fit(family, params, folded.where(F.col("fold") != f))
+        scored = score(model, folded.where(F.col("fold") == f)).select("ticker", "year", "target", "fold", "score")
+        # stored in the shared checkpoint folder, so the model can go and the scores survive
+        tables.work_dir(scored.sparkSession)
+        return scored.checkpoint(eager=True)
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        models = list(pool.map(lambda t: fit(family, params, t), trains))
-    parts = [score(m, folded.where(F.col("fold") == f)) for f, m in enumerate(models)]
+        parts = list(pool.map(run, range(k)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
