@@ -45,6 +45,7 @@ class Family:
     weighting: str  # "balanced" or "positive"
     grid: list[dict]
     default: dict
+    parallelism: int = 4
     extra: dict = field(default_factory=dict)
 
     @property
@@ -65,7 +66,8 @@ FOREST = Family(
     "forest", "unscaled", "balanced",
     _product(n_estimators=[100, 200], max_depth=[3, 5, 10, None], max_features=["sqrt", "log2"],
              min_samples_split=[2, 5], min_samples_leaf=[1, 2]),
-    {"n_estimators": 100, "max_depth": None, "max_features": "sqrt", "min_samples_split": 2, "min_samples_leaf": 1})
+    {"n_estimators": 100, "max_depth": None, "max_features": "sqrt", "min_samples_split": 2, "min_samples_leaf": 1},
+    parallelism=1)
 BOOSTED = Family(
     "boosted", "unscaled", "positive",
     _product(n_estimators=[100, 200], max_depth=[3, 5], learning_rate=[0.01, 0.1], subsample=[0.8, 1.0],
@@ -103,7 +105,8 @@ def estimator(family: Family, params: dict, n_rows: int, seed: int = spec.SEED):
         return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                       numTrees=int(params["n_estimators"]), maxDepth=depth,
                                       featureSubsetStrategy=_features_per_node(params["max_features"], k),
-                                      minInstancesPerNode=int(params["min_samples_leaf"]), seed=seed)
+                                      minInstancesPerNode=int(params["min_samples_leaf"]), seed=seed,
+                                      maxMemoryInMB=128)
     return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", lossType="logistic",
                          maxIter=int(params["n_estimators"]), maxDepth=int(params["max_depth"]),
                          stepSize=float(params["learning_rate"]), subsamplingRate=float(params["subsample"]),
@@ -171,7 +174,7 @@ def fold_metrics(family: Family, params: dict, train: DataFrame, held_out: DataF
 
 
 def cross_validate(family: Family, folded: DataFrame, candidates: list[dict], k: int = spec.FOLDS,
-                   parallelism: int = 4, cut: float = spec.DEFAULT_CUT) -> DataFrame:
+                   parallelism: int | None = None, cut: float = spec.DEFAULT_CUT) -> DataFrame:
     """Per candidate and fold: F2 at ``cut`` and AUC on the held-out fold.
 
     ``folded`` carries a ``fold`` column. Each (distinct setting, fold) is one
@@ -189,7 +192,8 @@ def cross_validate(family: Family, folded: DataFrame, candidates: list[dict], k:
         te = folded.where(F.col("fold") == fold)
         return task, fold_metrics(family, first[unique[ui]], tr, te, cut)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    workers = family.parallelism if parallelism is None else parallelism
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         per_unique = dict(pool.map(run, tasks))
     rows = []
     for ci, kk in enumerate(keys):
@@ -208,7 +212,7 @@ def pick_best(cv: DataFrame) -> tuple[int, float]:
 
 
 def oof_scores(family: Family, params: dict, folded: DataFrame, k: int = spec.FOLDS,
-               parallelism: int = 4) -> DataFrame:
+               parallelism: int | None = None) -> DataFrame:
     """Every training row scored by the candidate fitted on the other folds."""
     def run(f: int) -> DataFrame:
         model = fit(family, params, folded.where(F.col("fold") != f))
@@ -217,7 +221,8 @@ def oof_scores(family: Family, params: dict, folded: DataFrame, k: int = spec.FO
         tables.work_dir(scored.sparkSession)
         return scored.checkpoint(eager=True)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    workers = family.parallelism if parallelism is None else parallelism
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         parts = list(pool.map(run, range(k)))
     out = parts[0]
     for p in parts[1:]:

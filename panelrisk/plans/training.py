@@ -39,7 +39,7 @@ def _family_path(spark: SparkSession, folder: str, family: training.Family) -> s
     return tables.stage_path(spark, f"model-{family.name}", key)
 
 
-def train_family(spark: SparkSession, folder: str, name: str, parallelism: int = 4) -> DataFrame:
+def train_family(spark: SparkSession, folder: str, name: str, parallelism: int | None = None) -> DataFrame:
     """Train, tune, evaluate and save one family; returns its one-row result (stored)."""
     fam = training.FAMILIES[name]
     path = _family_path(spark, folder, fam)
