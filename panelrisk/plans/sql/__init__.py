@@ -38,4 +38,7 @@ def _strip_comments(sql: str) -> str:
 def reference_sql(name: str) -> str:
     """Standalone DuckDB statement for job ``name``."""
     ctes = ",\n".join(_strip_comments(_read(b)).strip() for b in bases_for(name))
-    return f"WITH {ctes}\n{_strip_comments(_read(name)).strip()}"
+    final = _strip_comments(_read(name)).strip()
+    if final.upper().startswith("WITH"):
+        final = f"SELECT * FROM ({final})"
+    return f"WITH {ctes}\n{final}"
