@@ -13,6 +13,7 @@ from importlib import resources
 _BASES: dict[str, list[str]] = {}
 _STATEMENT = ["statement_base"]
 _FEATURED = ["statement_base", "featured_base"]
+_BUNDLE = ["statement_base", "featured_base", "bundle_base"]
 
 
 def _read(name: str) -> str:
@@ -26,6 +27,8 @@ def available() -> list[str]:
 
 def bases_for(name: str) -> list[str]:
     body = _read(name)
+    if "-- needs: bundle" in body:
+        return _BUNDLE
     if "-- needs: featured" in body:
         return _FEATURED
     return _STATEMENT
