@@ -67,17 +67,37 @@ FOREST = Family(
     _product(n_estimators=[100, 200], max_depth=[3, 5, 10, None], max_features=["sqrt", "log2"],
              min_samples_split=[2, 5], min_samples_leaf=[1, 2]),
     {"n_estimators": 100, "max_depth": None, "max_features": "sqrt", "min_samples_split": 2, "min_samples_leaf": 1},
-    parallelism=1)
+    parallelism=4, extra={"heap_gb_per_fit": 2.0})
 BOOSTED = Family(
     "boosted", "unscaled", "positive",
     _product(n_estimators=[100, 200], max_depth=[3, 5], learning_rate=[0.01, 0.1], subsample=[0.8, 1.0],
              colsample_bytree=[0.8, 1.0]),
-    {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.3, "subsample": 1.0, "colsample_bytree": 1.0})
+    {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.3, "subsample": 1.0, "colsample_bytree": 1.0},
+    parallelism=8)
 FAMILIES = {f.name: f for f in (LOGISTIC, FOREST, BOOSTED)}
 
 MAX_TREE_DEPTH = 30
 
 
+def _heap_gb(spark) -> float:
+    text = (spark.sparkContext.getConf().get("spark.driver.memory", "1g") or "1g").strip().lower()
+    units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    try:
+        return float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 1024 ** 3
+    except ValueError:
+        return 1.0
+
+
+def workers(family: Family, spark, requested: int | None = None) -> int:
+    """Concurrent fits: the family's setting, capped by driver heap for memory-heavy
+    learners (deep forests hold large aggregation buffers and models)."""
+    n = family.parallelism if requested is None else requested
+    per_fit = family.extra.get("heap_gb_per_fit")
+    if per_fit:
+        n = min(n, max(1, int(_heap_gb(spark) // per_fit)))
+    return max(1, n)
+
+
 def _features_per_node(choice, k: int) -> str:
     # sklearn rounds sqrt and log2 down; MLlib's named strategies round up, so pass the count
     import math
@@ -192,8 +212,7 @@ def cross_validate(family: Family, folded: DataFrame, candidates: list[dict], k:
         te = folded.where(F.col("fold") == fold)
         return task, fold_metrics(family, first[unique[ui]], tr, te, cut)
 
-    workers = family.parallelism if parallelism is None else parallelism
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+    with ThreadPoolExecutor(max_workers=workers(family, folded.sparkSession, parallelism)) as pool:
         per_unique = dict(pool.map(run, tasks))
     rows = []
     for ci, kk in enumerate(keys):
@@ -221,8 +240,7 @@ def oof_scores(family: Family, params: dict, folded: DataFrame, k: int = spec.FO
         tables.work_dir(scored.sparkSession)
         return scored.checkpoint(eager=True)
 
-    workers = family.parallelism if parallelism is None else parallelism
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+    with ThreadPoolExecutor(max_workers=workers(family, folded.sparkSession, parallelism)) as pool:
         parts = list(pool.map(run, range(k)))
     out = parts[0]
     for p in parts[1:]:
