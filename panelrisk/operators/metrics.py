@@ -56,7 +56,8 @@ def score_counts(scored: DataFrame, by: list[str], label: str = "label", score:
 def roc_auc(scored: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:
     """Exact ROC AUC per group: P(positive outscores negative), ties counted half;
     null with a single class."""
-    cum = ranks.cumulate(score_counts(scored, by, label, score), by, score, ["pos", "neg"])
+    cum = ranks.cumulate(score_counts(scored, by, label, score), by, score, ["pos", "neg"],
+                         rows_bound=scored.count())
     agg = cum.groupBy(*by).agg(
         F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_u"),
         F.max("pos_total").alias("_p"), F.max("neg_total").alias("_n"))
@@ -103,7 +104,7 @@ def _curve_points(scored: DataFrame, by: list[str], label: str, score: str) -> D
     """Per distinct score, descending: cumulative tp and fp at score >= it, its position
     among distinct scores, and the class totals."""
     counts = score_counts(scored, by, label, score).withColumn("one", F.lit(1))
-    cum = ranks.cumulate(counts, by, score, ["pos", "neg", "one"], descending=True)
+    cum = ranks.cumulate(counts, by, score, ["pos", "neg", "one"], descending=True, rows_bound=scored.count())
     return cum.select(*by, score, "pos", "neg",
                       (F.col("pos_below") + F.col("pos")).alias("tp"),
                       (F.col("neg_below") + F.col("neg")).alias("fp"),
@@ -132,7 +133,7 @@ def roc_curve(scored: DataFrame, by: list[str], label: str = "label", score: str
     keep = F.col("tp_n").isNull() | F.col("tp_p").isNull() | (cross != 0)
     kept = j.where(keep).withColumn("one", F.lit(1))
     # step = kept points before this one, from the distributed prefix sum
-    numbered = ranks.cumulate(kept, by, "idx", ["one"])
+    numbered = ranks.cumulate(kept, by, "idx", ["one"], rows_bound=scored.count())
     return numbered.select(
         *by, F.col("one_below").cast("int").alias("step"), F.col(score).alias("threshold"),
         (F.col("fp") / F.col("N").cast("double")).alias("fpr"), (F.col("tp") / F.col("P").cast("double")).alias("tpr"))

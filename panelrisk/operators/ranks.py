@@ -19,9 +19,16 @@ PER_TASK_VALUES = 2_000_000
 _G = "_group"
 
 
-def bucket_count(counts: DataFrame, by: list[str], per_task: int = PER_TASK_VALUES) -> int:
+def bucket_count(counts: DataFrame, by: list[str], per_task: int = PER_TASK_VALUES,
+                 rows_bound: int | None = None) -> int:
     """Range buckets needed so no bucket of a group exceeds ``per_task`` distinct values
-    (balanced buckets assumed; approximate boundaries leave headroom of 4x)."""
+    (balanced buckets assumed; approximate boundaries leave headroom of 4x).
+
+    ``rows_bound`` (rows of the input, from a plain scan) settles the common case
+    without aggregating: no group can hold more distinct values than there are rows.
+    """
+    if rows_bound is not None and rows_bound <= per_task:
+        return 1
     g = _groups(by)
     if not by and _G not in counts.columns:
         counts = counts.withColumn(_G, F.lit(0))
@@ -43,7 +50,7 @@ def value_counts(df: DataFrame, by: list[str], value: str, extra: dict[str, Colu
 
 
 def cumulate(counts: DataFrame, by: list[str], value: str, weights: list[str],
-             buckets: int | None = None, descending: bool = False) -> DataFrame:
+             buckets: int | None = None, descending: bool = False, rows_bound: int | None = None) -> DataFrame:
     """Add ``<w>_below`` (sum of ``w`` over strictly smaller values, or strictly larger
     when ``descending``) and ``<w>_total`` (group total) for every weight column.
 
@@ -55,7 +62,7 @@ def cumulate(counts: DataFrame, by: list[str], value: str, weights: list[str],
     if not by and _G not in counts.columns:
         counts = counts.withColumn(_G, F.lit(0))
     if buckets is None:
-        buckets = bucket_count(counts, by)
+        buckets = bucket_count(counts, by, rows_bound=rows_bound)
     order = F.col(value).desc() if descending else F.col(value).asc()
     if buckets <= 1:
         wb = Window.partitionBy(*g).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -97,7 +104,8 @@ def average_ranks(df: DataFrame, by: list[str], value: str, extra: dict[str, Col
     """Per group and distinct value: ``cnt``, ``cnt_below``, ``cnt_total`` and ``rank``,
     the 1-based average rank shared by tied values."""
     counts = value_counts(df, by, value, extra)
-    r = cumulate(counts, by, value, ["cnt"], buckets)
+    bound = df.count() if buckets is None else None
+    r = cumulate(counts, by, value, ["cnt"], buckets, rows_bound=bound)
     return r.withColumn("rank", F.col("cnt_below") + (F.col("cnt") + F.lit(1)) / F.lit(2.0))
 
 
@@ -116,6 +124,16 @@ def quantiles(df: DataFrame, by: list[str], value: str, probs: dict[str, float],
     per-group sort of all values in one task. Output also carries ``n``.
     """
     counts = value_counts(df, by, value)
+    if buckets is None:
+        buckets = bucket_count(counts, by, rows_bound=df.count())
+    if buckets <= 1:
+        # every group fits one task: Spark's exact percentile, same (n - 1) q interpolation
+        g = _groups(by)
+        d = df if by else df.withColumn(_G, F.lit(0))
+        qs = list(probs.values())
+        res = d.where(F.col(value).isNotNull()).groupBy(*g).agg(
+            F.count(value).alias("n"), F.percentile(F.col(value), F.array(*[F.lit(float(q)) for q in qs])).alias("_q"))
+        return res.select(*by, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(probs)])
     r = cumulate(counts, by, value, ["cnt"], buckets)
     n = F.col("cnt_total")
     lo_rank = F.col("cnt_below")
