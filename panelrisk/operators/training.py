@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -77,6 +78,8 @@ BOOSTED = Family(
 FAMILIES = {f.name: f for f in (LOGISTIC, FOREST, BOOSTED)}
 
 MAX_TREE_DEPTH = 30
+# Rows per partition of a fit's input (see ``fit``).
+FIT_ROWS_PER_PARTITION = 500_000
 
 
 def _heap_gb(spark) -> float:
@@ -100,8 +103,6 @@ def workers(family: Family, spark, requested: int | None = None) -> int:
 
 def _features_per_node(choice, k: int) -> str:
     # sklearn rounds sqrt and log2 down; MLlib's named strategies round up, so pass the count
-    import math
-
     if choice in (None, 1.0, "all"):
         return "all"
     if choice == "sqrt":
@@ -158,9 +159,15 @@ def with_weights(df: DataFrame, family: Family, label: str = "target") -> DataFr
 
 
 def fit(family: Family, params: dict, train: DataFrame, label: str = "target") -> PipelineModel:
-    """Fit one candidate on ``train`` (assembler plus classifier)."""
+    """Fit one candidate on ``train`` (assembler plus classifier).
+
+    The fit input gets one partition per ``FIT_ROWS_PER_PARTITION`` rows: an
+    iterative learner runs several jobs per iteration, and on a small fold most
+    of each job is per-task overhead, while a large fold still spreads out.
+    """
     w = with_weights(train, family, label)
     n = w.count()
+    w = w.coalesce(max(1, math.ceil(n / FIT_ROWS_PER_PARTITION)))
     asm = VectorAssembler(inputCols=family.columns, outputCol="features", handleInvalid="error")
     return Pipeline(stages=[asm, estimator(family, params, n)]).fit(w)
 
