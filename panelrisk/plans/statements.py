@@ -177,16 +177,16 @@ def _fresh_root(spark: SparkSession, name: str) -> str:
 def incremental_statement_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Upsert exports into a stored panel batch by batch, in arrival order (by upload
     year), replaying the last batch as a restart would; returns the stored panel."""
-    from panelrisk.streaming.incremental import PanelStore, arrival_batches
+    from panelrisk.streaming.incremental import PanelStore, arrival_batch, arrival_years
 
     cells = stages.cells(spark, folder)
     files = stages.export_files(spark, folder)
     st = PanelStore(spark, store or _fresh_root(spark, "panel-store"))
-    batches = arrival_batches(files)
-    for ids in batches:
-        st.apply_batch(cells, files.where(F.col("file_id").isin(ids)))
-    if batches:
-        st.apply_batch(cells, files.where(F.col("file_id").isin(batches[-1])))
+    years = arrival_years(files)
+    for y in years:
+        st.apply_batch(cells, arrival_batch(files, y))
+    if years:
+        st.apply_batch(cells, arrival_batch(files, years[-1]))
     return st.panel().select(*PANEL_COLUMNS)
 
 

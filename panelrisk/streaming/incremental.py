@@ -46,16 +46,22 @@ class PanelStore:
         committed. Facts are written first and the log entry last, so a stop in
         between leaves an uncommitted folder that the next run overwrites.
         """
-        files = {int(r.file_id) for r in export_files.select("file_id").distinct().collect()}
-        new = sorted(files - self.committed_files())
-        if not new:
-            return None
+        ids = export_files.select(F.col("file_id").cast("bigint").alias("file_id")).distinct()
+        log = self._log()
+        new = ids if log is None else ids.join(log.select("file_id"), "file_id", "left_anti")
+        # the batch's new ids are stored first, so the facts and the log entry
+        # below read one fixed list instead of re-deriving it from a changing log
         bid = self.next_batch_id()
-        sel_cells = cells.where(F.col("file_id").isin(new))
-        sel_files = export_files.where(F.col("file_id").isin(new))
+        pending = f"{self.root}/pending/batch_id={bid}"
+        tables.write_table(new, pending)
+        new = self.spark.read.parquet(pending)
+        if new.isEmpty():
+            return None
+        sel_cells = cells.join(new, "file_id", "left_semi")
+        sel_files = export_files.join(new, "file_id", "left_semi")
         facts = facts_mod.file_facts(sel_cells, sel_files)
         tables.write_table(facts, f"{self.root}/facts/batch_id={bid}")
-        entry = self.spark.createDataFrame([(bid, f) for f in new], "batch_id bigint, file_id bigint")
+        entry = new.select(F.lit(bid).cast("bigint").alias("batch_id"), "file_id")
         tables.write_table(entry, f"{self.root}/log/batch_id={bid}", mode="overwrite")
         return bid
 
@@ -72,9 +78,13 @@ class PanelStore:
         return facts_mod.panel_from_facts(self.facts())
 
 
-def arrival_batches(export_files: DataFrame) -> list[list[int]]:
-    """Files grouped by upload year, in arrival order (unknown upload times last)."""
-    rows = (export_files.select("file_id", F.year("uploaded_at").alias("y"))
-            .groupBy("y").agg(F.sort_array(F.collect_list("file_id")).alias("ids"))
+def arrival_years(export_files: DataFrame) -> list[int | None]:
+    """Upload years in arrival order, unknown upload times last (one entry per year)."""
+    rows = (export_files.select(F.year("uploaded_at").alias("y")).distinct()
             .orderBy(F.col("y").asc_nulls_last()).collect())
-    return [list(r.ids) for r in rows]
+    return [None if r.y is None else int(r.y) for r in rows]
+
+
+def arrival_batch(export_files: DataFrame, year: int | None) -> DataFrame:
+    """Register rows of the exports uploaded in ``year`` (None: no upload time)."""
+    return export_files.where(F.year("uploaded_at").eqNullSafe(F.lit(year).cast("int")))
