@@ -27,15 +27,17 @@ class StreamingPanel:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         tables.write_table(batch, f"{self.root}/cells/batch_id={batch_id}")
-        touched = [int(r.file_id) for r in batch.select("file_id").distinct().collect()]
-        if not touched:
+        stored = self.spark.read.parquet(f"{self.root}/cells/batch_id={batch_id}")
+        # the batch's file ids; they are marked current only after the facts are stored
+        tables.write_table(stored.select("file_id").distinct(), f"{self.root}/batch_files/batch_id={batch_id}")
+        touched = self.spark.read.parquet(f"{self.root}/batch_files/batch_id={batch_id}")
+        if touched.isEmpty():
             return
-        cells = self.spark.read.parquet(f"{self.root}/cells").where(
-            (F.col("file_id").isin(touched)) & (F.col("batch_id") <= batch_id)).drop("batch_id")
-        facts = facts_mod.file_facts(cells, self.files.where(F.col("file_id").isin(touched)))
-        touched_df = self.spark.createDataFrame([(t,) for t in touched], "file_id bigint")
+        cells = (self.spark.read.parquet(f"{self.root}/cells").where(F.col("batch_id") <= batch_id)
+                 .drop("batch_id").join(touched, "file_id", "left_semi"))
+        facts = facts_mod.file_facts(cells, self.files.join(touched, "file_id", "left_semi"))
         tables.write_table(facts, f"{self.root}/facts/batch_id={batch_id}")
-        tables.write_table(touched_df, f"{self.root}/touched/batch_id={batch_id}")
+        tables.write_table(touched, f"{self.root}/touched/batch_id={batch_id}")
 
     def run(self, cells_path: str, schema, checkpoint: str, max_files: int = 1) -> None:
         """Process everything available in ``cells_path`` and stop (available-now trigger)."""
