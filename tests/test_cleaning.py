@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from panelrisk import spec
 from panelrisk.operators import cleaning
 
+# made up for the test: tickers, amounts and the finance flag are invented
 ROWS = [
     ("AAA", "HNX", 2020, 1000.0, 400.0, 200.0, 500.0, 800.0, 80.0),
     ("AAA", "HNX", 2021, None, 450.0, 300.0, 600.0, 1000.0, 50.0),
