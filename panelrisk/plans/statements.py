@@ -151,9 +151,10 @@ def export_restatements(spark: SparkSession, folder: str) -> DataFrame:
              .select("file_name", F.col("old_file"), F.col("file_id").alias("new_file")))
     facts = stages.long_facts(spark, folder).select(
         "file_id", "row_idx", "col_idx", "ticker", "year", "indicator", "scope",
-        text.parse_decimal(F.col("value")).alias("num"))
+        text.is_blank(F.col("value")).alias("blank"), text.parse_decimal(F.col("value")).alias("num"))
+    # per file and fact, the first non-blank cell by column then row, as the panel reads it
     keyed = facts.groupBy("file_id", "ticker", "year", "indicator", "scope").agg(
-        F.min_by("num", F.struct("col_idx", "row_idx")).alias("num"))
+        F.min_by("num", F.struct("blank", "col_idx", "row_idx")).alias("num"))
     pb = checked_broadcast(pairs)
     k = ["file_name", "ticker", "year", "indicator", "scope"]
     old = keyed.join(pb, keyed.file_id == pb.old_file).select(
