@@ -8,9 +8,9 @@ every training row out of fold, the cut with the best F2 on those scores is
 kept, and the candidate is refitted on all training rows. Class weights are
 recomputed on each fit's own rows, as a balanced weighting does.
 
-Fits of one fold run concurrently on driver threads (as MLlib's
-``CrossValidator`` does with ``parallelism``); each fit is itself a
-distributed MLlib job. Candidates that map to the same MLlib settings are
+Fits run concurrently on driver threads, about one per task slot of the
+cluster (as MLlib's ``CrossValidator`` does with ``parallelism``); each fit
+is itself a distributed MLlib job. Candidates that map to the same MLlib settings are
 fitted once and share their scores.
 """
 
@@ -80,6 +80,8 @@ FAMILIES = {f.name: f for f in (LOGISTIC, FOREST, BOOSTED)}
 MAX_TREE_DEPTH = 30
 # Rows per partition of a fit's input (see ``fit``).
 FIT_ROWS_PER_PARTITION = 500_000
+# Upper bound on model fits in flight from one driver.
+MAX_CONCURRENT_FITS = 64
 
 
 def _heap_gb(spark) -> float:
@@ -92,9 +94,16 @@ def _heap_gb(spark) -> float:
 
 
 def workers(family: Family, spark, requested: int | None = None) -> int:
-    """Concurrent fits: the family's setting, capped by driver heap for memory-heavy
-    learners (deep forests hold large aggregation buffers and models)."""
-    n = family.parallelism if requested is None else requested
+    """Concurrent fits: the requested number, else one per task slot of the cluster
+    (at least the family's setting, at most ``MAX_CONCURRENT_FITS``), capped by driver
+    heap for memory-heavy learners (deep forests hold large aggregation buffers and
+    models). Each fit's input is a few partitions, so a fit uses few slots at a time
+    and more slots mean more fits in flight."""
+    if requested is None:
+        slots = spark.sparkContext.defaultParallelism
+        n = min(max(family.parallelism, slots), MAX_CONCURRENT_FITS)
+    else:
+        n = requested
     per_fit = family.extra.get("heap_gb_per_fit")
     if per_fit:
         n = min(n, max(1, int(_heap_gb(spark) // per_fit)))
