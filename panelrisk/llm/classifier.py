@@ -98,7 +98,7 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = ROUNDS) -> AdditiveModel:
     model = AdditiveModel(float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1))))
     if not len(y):
         return model
-    model.edges = [np.unique(np.quantile(c, np.arange(1, BINS) / BINS)) for c in x.T]
+    model.edges = [np.unique(np.quantile(np.unique(c), np.arange(1, BINS) / BINS)) for c in x.T]
     model.tables = [np.zeros(BINS) for _ in model.edges]
     bins, total = model.bins(x), np.full(len(y), model.base)
 
