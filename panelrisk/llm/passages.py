@@ -74,8 +74,11 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_own_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with shared passages removed and ``n_chars`` brought up to date."""
-    cleaned = remove_shared(docs)
+    """``docs`` with shared passages removed and ``n_chars`` brought up to date.
+
+    A document that consisted of shared passages alone goes.
+    """
+    cleaned = remove_shared(docs).filter("n_removed = 0 OR trim(text) <> ''")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
