@@ -5,7 +5,8 @@ rare to frequent, and similar nodes share one of their first ones (the prefix).
 lists map such shingles to nodes with their place in the order. Two relations between
 sets keep the lists from being paired up in full:
 
-* places: entries whose places in the order leave too few shingles in common are skipped;
+* places: entries are skipped where their places in the order, or the shingles that one node
+  has alone, leave too few in common;
 * answers: in each list, the node that reaches the shingle first leads. Every node is first
   compared with the leader it meets most often. Nodes similar to the same leader are
   connected through it and need no comparison among themselves, and for other pairs the
@@ -103,7 +104,7 @@ def prefixes(docs: DataFrame, table: np.ndarray, width: int, percent: int) -> Da
 def whole_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """``node`` and all its ``items`` for the given nodes, from one document each.
 
-    A table of ``2 ** NODE_BITS`` bits holds back most other documents' sets before the join.
+    A table of ``2 ** NODE_BITS`` bits holds back most other sets; some of them may be left.
     """
     word = F.shiftrightunsigned("node", 64 - NODE_BITS + 5)
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(node, {64 - NODE_BITS}) & 31 as int))")
@@ -126,8 +127,7 @@ def whole_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
                     sets.append(items.view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["node", "items"])
 
-    sets = docs.select("text").mapInArrow(find, "node long, items array<long>")
-    return sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("items").alias("items"))
+    return docs.select("text").mapInArrow(find, "node long, items array<long>").groupBy("node").agg(F.first("items").alias("items"))
 
 
 def _enough(common: Column, n: Column, m: Column, percent: int) -> Column:
@@ -136,13 +136,14 @@ def _enough(common: Column, n: Column, m: Column, percent: int) -> Column:
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
-    """The places of a common shingle leave room for enough others before and behind it."""
-    n, m, i, j = (F.col(c) for c in (f"{a}n", f"{b}n", f"{a}pos", f"{b}pos"))
-    return _enough(F.least(i, j) + 1 + F.least(n - i, m - j) - 1, n, m, percent)
+    """The places of a common shingle, and the shingles that either node has alone, leave enough to have in common."""
+    n, m, i, j, own_n, own_m = (F.col(side + c) for c in ("n", "pos", "own") for side in (a, b))
+    return _enough(F.least(F.least(i, j) + F.least(n - i, m - j), n - own_n, m - own_m), n, m, percent)
 
 
-def _common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Add ``common``, the number of shingles that nodes ``a`` and ``b`` share."""
+    sets = whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")), width)
     first = sets.select(F.col("node").alias("a"), F.col("items").alias("a_items"))
     second = sets.select(F.col("node").alias("b"), F.col("items").alias("b_items"))
     return pairs.join(first, "a").join(second, "b").withColumn("common", F.size(F.array_intersect("a_items", "b_items"))).drop("a_items", "b_items")
@@ -151,19 +152,21 @@ def _common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs of nodes ``a`` and ``b`` that connect all similar nodes; not every similar pair is listed."""
     postings = nodes.select("node", "n", F.posexplode("prefix").alias("pos", "item"))
-    lists = (postings.groupBy("item").agg(F.count("*").alias("size"), F.min(F.struct("pos", "node", "n")).alias("lead"))
-             .filter("size > 1").select("item", F.col("lead.node").alias("lead"), F.col("lead.n").alias("lead_n"), F.col("lead.pos").alias("lead_pos")))
-    entries = stored(postings.join(lists, "item"), "index-lists")
-    sets = stored(whole_sets(docs, entries.select("node").distinct(), width), "shingle-sets")
-
-    met = entries.filter("node <> lead").filter(_possible("", "lead_", percent)).groupBy("node", "n", "lead", "lead_n").agg(F.count("*").alias("times"))
-    chosen = met.groupBy("node", "n").agg(F.max(F.struct("times", "lead", "lead_n")).alias("best")).select(
-        F.col("node").alias("a"), "n", F.col("best.lead").alias("b"), F.col("best.lead_n").alias("lead_n"))
-    answers = stored(_common(chosen, sets).withColumn("linked", _enough(F.col("common"), F.col("n"), F.col("lead_n"), percent)), "answers")
+    shared = postings.groupBy("item").agg(F.count("*").alias("size")).filter("size > 1").select("item")
+    listed = stored(postings.join(shared, "item"), "index-lists")
+    own = listed.groupBy("node").agg((F.first("n") - F.ceil(F.first("n") * percent / 100) + 1 - F.count("*")).alias("own"))
+    entries = stored(listed.join(own, "node"), "index-entries")
+
+    lead = entries.groupBy("item").agg(F.min(F.struct("pos", "node", "n", "own")).alias("lead")).select(
+        "item", F.col("lead.node").alias("lead"), F.col("lead.n").alias("lead_n"), F.col("lead.pos").alias("lead_pos"), F.col("lead.own").alias("lead_own"))
+    met = (entries.join(lead, "item").filter("node <> lead").filter(_possible("", "lead_", percent))
+           .groupBy("node", "n", "lead", "lead_n").agg(F.count("*").alias("times")))
+    chosen = stored(met.groupBy("node", "n").agg(F.max(F.struct("times", "lead", "lead_n")).alias("best")).select(
+        F.col("node").alias("a"), "n", F.col("best.lead").alias("b"), F.col("best.lead_n").alias("lead_n")), "leaders")
+    answers = stored(_compared(chosen, docs, width).withColumn("linked", _enough(F.col("common"), F.col("n"), F.col("lead_n"), percent)), "answers")
 
     group = F.when(F.coalesce("linked", F.lit(False)), F.col("led_by")).otherwise(F.col("node"))
-    known = entries.select("item", "node", "n", "pos").join(
-        answers.select(F.col("a").alias("node"), F.col("b").alias("led_by"), "common", "linked"), "node", "left").withColumn("group", group)
+    known = entries.join(answers.select(F.col("a").alias("node"), F.col("b").alias("led_by"), "common", "linked"), "node", "left").withColumn("group", group)
     largest = (known.groupBy("item", "group").agg(F.count("*").alias("size")).groupBy("item")
                .agg(F.max(F.struct("size", "group")).alias("most"), F.count("*").alias("groups")).filter("groups > 1"))
     mixed = stored(known.join(largest.select("item", F.col("most.group").alias("largest")), "item"), "mixed-lists")
@@ -171,10 +174,10 @@ def links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFr
     bound = F.least(F.col("x_common") + F.col("y_n") - F.col("y_common"), F.col("y_common") + F.col("x_n") - F.col("x_common"))
     near = F.coalesce(F.col("x_led_by") != F.col("y_led_by"), F.lit(True)) | _enough(bound, F.col("x_n"), F.col("y_n"), percent)
     once = (F.col("y_group") == F.col("y_largest")) | (F.col("x_node") < F.col("y_node"))
-    pairs = (left.filter("x_group <> x_largest").join(right, "item").filter("x_group <> y_group").filter(once)
+    pairs = stored(left.filter("x_group <> x_largest").join(right, "item").filter("x_group <> y_group").filter(once)
              .filter(_possible("x_", "y_", percent) & near)
-             .select(F.col("x_node").alias("a"), F.col("x_n").alias("n"), F.col("y_node").alias("b"), F.col("y_n").alias("m")).distinct())
-    rest = _common(pairs, sets).filter(_enough(F.col("common"), F.col("n"), F.col("m"), percent))
+             .select(F.col("x_node").alias("a"), F.col("x_n").alias("n"), F.col("y_node").alias("b"), F.col("y_n").alias("m")).distinct(), "pairs")
+    rest = _compared(pairs, docs, width).filter(_enough(F.col("common"), F.col("n"), F.col("m"), percent))
     return answers.filter("linked").select("a", "b").union(rest.select("a", "b"))
 
 
@@ -187,9 +190,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     which is null if none of its rows has one. Sets are told apart by 64-bit hashes.
     """
     rows = stored(prefixes(docs, frequency_table(docs, width), width, percent), "prefixes")
-    nodes = stored(rows.filter("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.min("doc_id").alias("doc_id")), "nodes")
+    nodes = rows.filter("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     labels = connected_components(links(docs, nodes, width, percent))
-    grouped = nodes.select("node", "doc_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = rows.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_node = grouped.join(smallest, "component").select("node", "component_id")
     return rows.select("doc_id", "n", "node").join(by_node, "node", "left").select(

@@ -7,15 +7,17 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_CHARACTERS = 8 << 20
+CACHED_CHARACTERS = 16 << 20
+SPACE = "\u0120"  # how the vocabulary writes a space
 
 
 class Encoder:
     """Encodes texts with the tokenizers library, each distinct word once.
 
     Byte-level BPE never merges across a space that stands before a visible character,
-    so a text may be cut there and the ids of its words joined. A text where a space
-    stands before other white space or at the end is encoded whole.
+    so a text may be cut there and the ids of its words joined. New words are encoded in
+    one go and told apart by their leading space. A text where a space stands before
+    other white space or at the end is encoded whole.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -24,25 +26,37 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        tokens = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(tokens.values()) + 1, bool)
+        self.begins[[i for token, i in tokens.items() if token.startswith(SPACE)]] = True
         self.known: dict[str, bytes | None] = {}
         self.room = CACHED_CHARACTERS
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        """Cache the ids of words behind a space; None for what can't be cut off."""
+        if self.room < 0:
+            self.known, self.room = {}, CACHED_CHARACTERS
+        self.room -= sum(map(len, words))
+        plain = [w for w in words if w and not w[0].isspace()]
+        ids = self._ids("".join(f" {w}" for w in plain))
+        starts = (4 * np.flatnonzero(self.begins[ids])).tolist()
+        data = ids.tobytes()
+        self.known |= dict.fromkeys(words)
+        self.known |= {w: data[a:b] for w, a, b in zip(plain, starts, [*starts[1:], len(data)], strict=True)}
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         first, *words = text.split(" ")
-        if new := list(set(words).difference(self.known)):
-            if self.room < 0:
-                self.known, self.room = {}, CACHED_CHARACTERS
-                new = list(set(words))
-            self.room -= sum(map(len, new))
-            self.known |= zip(new, self._ids([f" {w}" for w in new]), strict=True)
-            self.known |= {w: None for w in new if not w or w[0].isspace()}
+        distinct = set(words)
+        if new := distinct.difference(self.known):
+            self._learn(distinct if self.room < 0 else new)
         ids = [self.known[w] for w in words]
-        return self._ids([text])[0] if None in ids else b"".join([*self._ids([first]), *ids])
+        if None in ids:
+            return self._ids(text).tobytes()
+        return self._ids(first).tobytes() + b"".join(ids)
 
 
 @lru_cache(maxsize=1)
