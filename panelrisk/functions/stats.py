@@ -58,21 +58,21 @@ def mann_whitney_exact_p(u1: float, n1: int, n2: int) -> float:
 
     The null distribution of U counts the arrangements of two samples of sizes
     m and n, the coefficients of the Gaussian binomial [m+n choose m]_q, built
-    as the product of (1 - q^(n+i)) / (1 - q^i) for i = 1..m. Cheap when the
-    smaller sample is small, which is the only case it is used for.
+    as the product of (1 - q^(n+i)) / (1 - q^i) for i = 1..m. It is symmetric, so
+    the upper tail is summed as the lower one: only coefficients up to the tail's
+    end are built, and small tails lose nothing to larger numbers.
     """
     m, n = (n1, n2) if n1 <= n2 else (n2, n1)
-    deg = m * n
-    c = np.zeros(deg + 1)
+    u = max(u1, n1 * n2 - u1)
+    last = m * n - int(math.ceil(u - 1e-9))
+    if last < 0:
+        return 0.0
+    c = np.zeros(last + 1)
     c[0] = 1.0
     for i in range(1, m + 1):
         shift = n + i
-        if shift <= deg:
-            c[shift:] = c[shift:] - c[: deg + 1 - shift].copy()
-        for start in range(i):
+        if shift <= last:
+            c[shift:] = c[shift:] - c[: last + 1 - shift].copy()
+        for start in range(min(i, last + 1)):
             c[start::i] = np.cumsum(c[start::i])
-    total = c.sum()
-    u = max(u1, n1 * n2 - u1)
-    k = int(math.ceil(u - 1e-9))
-    sf = c[k:].sum() / total if k <= deg else 0.0
-    return float(min(1.0, 2.0 * sf))
+    return float(min(1.0, 2.0 * float(c.sum()) / math.comb(m + n, m)))

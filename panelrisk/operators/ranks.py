@@ -49,6 +49,13 @@ def value_counts(df: DataFrame, by: list[str], value: str, extra: dict[str, Colu
     return d.where(F.col(value).isNotNull()).groupBy(*_groups(by), value).agg(*aggs)
 
 
+def _join_groups(rows: DataFrame, per_group: DataFrame, keys: list[str]) -> DataFrame:
+    """Join few rows per group to all rows; a null key is a group like any other."""
+    renamed = per_group.select(*[F.col(k).alias(f"_key_{k}") if k in keys else F.col(k) for k in per_group.columns])
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    return rows.join(F.broadcast(renamed), same).drop(*[f"_key_{k}" for k in keys])
+
+
 def cumulate(counts: DataFrame, by: list[str], value: str, weights: list[str],
              buckets: int | None = None, descending: bool = False, rows_bound: int | None = None) -> DataFrame:
     """Add ``<w>_below`` (sum of ``w`` over strictly smaller values, or strictly larger
@@ -74,11 +81,12 @@ def cumulate(counts: DataFrame, by: list[str], value: str, weights: list[str],
         )
         return out if by else out.drop(_G)
     probs = [i / buckets for i in range(1, buckets)]
-    # one row per group; groups are few (features, classes, models, years)
-    bounds = counts.groupBy(*g).agg(F.percentile_approx(value, probs, 1000).alias("_bounds"))
+    # one row per group; groups are few (features, classes, models, years). The boundaries
+    # must be finer than the buckets, or several buckets fall into one.
+    bounds = counts.groupBy(*g).agg(F.percentile_approx(value, probs, max(1000, 20 * buckets)).alias("_bounds"))
     v = F.col(value)
     cmp = (lambda b: b > v) if descending else (lambda b: b < v)
-    b = counts.join(F.broadcast(bounds), g).withColumn(
+    b = _join_groups(counts, bounds, g).withColumn(
         "_bucket", F.size(F.array_distinct(F.filter("_bounds", cmp)))).drop("_bounds")
     tot = b.groupBy(*g, "_bucket").agg(*[F.sum(w).alias(f"_b_{w}") for w in weights])
     wg = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -89,7 +97,7 @@ def cumulate(counts: DataFrame, by: list[str], value: str, weights: list[str],
         *[F.sum(f"_b_{w}").over(wall).alias(f"{w}_total") for w in weights],
     )
     # groups by buckets rows at most
-    joined = b.join(F.broadcast(offs), g + ["_bucket"])
+    joined = _join_groups(b, offs, g + ["_bucket"])
     wb = Window.partitionBy(*g, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     out = joined.select(
         *[c for c in b.columns if c != "_bucket"],

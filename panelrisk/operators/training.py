@@ -136,7 +136,7 @@ def estimator(family: Family, params: dict, n_rows: int, seed: int = spec.SEED):
                                       numTrees=int(params["n_estimators"]), maxDepth=depth,
                                       featureSubsetStrategy=_features_per_node(params["max_features"], k),
                                       minInstancesPerNode=int(params["min_samples_leaf"]), seed=seed,
-                                      maxMemoryInMB=128)
+                                      maxMemoryInMB=1024, cacheNodeIds=True)
     return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", lossType="logistic",
                          maxIter=int(params["n_estimators"]), maxDepth=int(params["max_depth"]),
                          stepSize=float(params["learning_rate"]), subsamplingRate=float(params["subsample"]),

@@ -90,13 +90,16 @@ def bundle(spark: SparkSession, folder: str, train_cutoff: int | None = None, te
            exclude_finance: bool = True) -> Bundle:
     """The stored bundle for these inputs and settings, built once.
 
-    With no split years given, the last labelled year is the test year and the
-    year before it the train cutoff.
+    Without a test year the last labelled year is taken, and without a train cutoff
+    the year before the test year.
     """
     sup = stages.supervised(spark, folder, exclude_finance)
     if train_cutoff is None or test_year is None:
-        train_cutoff, test_year = latest_split(sup)
-    key = stages._key(folder, stages.ALL_TABLES, train_cutoff=train_cutoff, test_year=test_year,
+        last_cutoff, last_year = latest_split(sup)
+        if train_cutoff is None:
+            train_cutoff = last_cutoff if test_year is None else test_year - 1
+        test_year = last_year if test_year is None else test_year
+    key = stages._key(spark, folder, stages.ALL_TABLES, train_cutoff=train_cutoff, test_year=test_year,
                       exclude_finance=exclude_finance)
     path = tables.stage_path(spark, "bundle", key)
     if tables._exists(spark, f"{path}/data/_SUCCESS") and tables._exists(spark, f"{path}/manifest/_SUCCESS"):

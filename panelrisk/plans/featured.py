@@ -21,14 +21,14 @@ from panelrisk.sources import tables
 def featured_panel(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Clean the panel, derive ratios and the next-year label: the featured table.
 
-    The table is stored partitioned by year; ``out_dir`` also receives the
-    featured table, the quarantined duplicate ticker-years and the stage funnel.
+    The table (partitioned by year), the quarantined duplicate ticker-years and the
+    stage funnel are written to ``out_dir``, or to the work folder if none is given.
     """
     df = stages.featured(spark, folder)
     if out_dir:
         tables.write_table(df, f"{out_dir}/featured", partition_by=["year"])
-        tables.write_table(quarantined_rows(spark, folder), f"{out_dir}/quarantined")
-        tables.write_table(stage_funnel(spark, folder), f"{out_dir}/stage_funnel")
+    stages.publish(spark, folder, "quarantined", lambda: quarantined_rows(spark, folder), out_dir)
+    stages.publish(spark, folder, "stage_funnel", lambda: stage_funnel(spark, folder), out_dir)
     return df
 
 
@@ -42,8 +42,8 @@ def supervised_panel(spark: SparkSession, folder: str, exclude_finance: bool = F
                      out_dir: str | None = None) -> DataFrame:
     """Labelled featured rows, optionally without finance firms: the modelling table."""
     df = stages.supervised(spark, folder, exclude_finance)
-    if out_dir:
-        tables.write_table(df, f"{out_dir}/supervised", partition_by=["year"])
+    name = "supervised_without_finance" if exclude_finance and not out_dir else "supervised"
+    stages.publish(spark, folder, name, lambda: df, out_dir, partition_by=["year"])
     return df
 
 

@@ -21,9 +21,24 @@ ALL_TABLES = ["sheet_cells", "export_files", "finance_tickers"]
 PANEL_KEYS = ["ticker", "exchange", "year"]
 
 
-def _key(folder: str, names: list[str], **params) -> dict:
-    return {"inputs": tables.input_fingerprint(folder, names), "folder": folder,
-            "version": __version__, **params}
+def _rules() -> str:
+    """The constants that decide results; a changed one gives new stage tables."""
+    return repr(sorted((k, repr(v)) for k, v in vars(spec).items() if k.isupper()))
+
+
+def _key(spark: SparkSession, folder: str, names: list[str], **params) -> dict:
+    return {"inputs": tables.input_fingerprint(spark, folder, names), "folder": folder,
+            "version": __version__, "rules": _rules(), **params}
+
+
+def publish(spark: SparkSession, folder: str, name: str, build, out_dir: str | None = None,
+            partition_by: list[str] | None = None) -> str:
+    """Write a result table: to ``out_dir``, or once per set of inputs to the work folder."""
+    if out_dir:
+        return tables.write_table(build(), f"{out_dir}/{name}", partition_by=partition_by)
+    path = tables.stage_path(spark, name, _key(spark, folder, ALL_TABLES))
+    tables.materialize(spark, build, path, partition_by=partition_by)
+    return path
 
 
 def cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,14 +55,14 @@ def finance_tickers(spark: SparkSession, folder: str) -> DataFrame:
 
 def headers(spark: SparkSession, folder: str) -> DataFrame:
     """Header cells of every export (small: one row per file and column)."""
-    path = tables.stage_path(spark, "headers", _key(folder, STATEMENT_TABLES))
+    path = tables.stage_path(spark, "headers", _key(spark, folder, STATEMENT_TABLES))
     return tables.materialize(
         spark, lambda: ingest.header_cells(cells(spark, folder), export_files(spark, folder)), path)
 
 
 def firm_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Firm rows (ticker, exchange, company, keep flag) of every export."""
-    path = tables.stage_path(spark, "firm_rows", _key(folder, STATEMENT_TABLES))
+    path = tables.stage_path(spark, "firm_rows", _key(spark, folder, STATEMENT_TABLES))
     return tables.materialize(
         spark, lambda: ingest.firm_rows(cells(spark, folder), headers(spark, folder)), path)
 
@@ -69,7 +84,7 @@ def indicator_names(spark: SparkSession, folder: str) -> list[str]:
     Header metadata only (at most a few hundred captions), collected to name the
     panel columns; remembered per header table within the process.
     """
-    memo = ("names", tables.stage_path(spark, "headers", _key(folder, STATEMENT_TABLES)))
+    memo = ("names", tables.stage_path(spark, "headers", _key(spark, folder, STATEMENT_TABLES)))
     if memo in _METADATA:
         return list(_METADATA[memo])
     found = [r[0] for r in headers(spark, folder).where(F.col("role") == "value")
@@ -82,7 +97,7 @@ def indicator_names(spark: SparkSession, folder: str) -> list[str]:
 
 def check_year_columns(spark: SparkSession, folder: str) -> None:
     """Refuse exports that have a header row but no year column."""
-    memo = ("year_check", tables.stage_path(spark, "headers", _key(folder, STATEMENT_TABLES)))
+    memo = ("year_check", tables.stage_path(spark, "headers", _key(spark, folder, STATEMENT_TABLES)))
     if memo in _METADATA:
         return
     bad = ingest.files_without_year_column(headers(spark, folder)).limit(10).collect()
@@ -120,7 +135,7 @@ def full_panel(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, s
     """Firm-year panel with every indicator found, and the caption-to-column map."""
     check_year_columns(spark, folder)
     cols = indicator_columns(spark, folder)
-    path = tables.stage_path(spark, "full_panel", _key(folder, STATEMENT_TABLES, columns=cols))
+    path = tables.stage_path(spark, "full_panel", _key(spark, folder, STATEMENT_TABLES, columns=cols))
     df = tables.materialize(
         spark, lambda: ingest.pivot_panel(value_cells(spark, folder), cols), path,
         partition_by=["year"])
@@ -133,7 +148,7 @@ def annotated_panel(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[s
     from panelrisk.operators import cleaning
 
     panel, cols = full_panel(spark, folder)
-    path = tables.stage_path(spark, "annotated", _key(folder, ALL_TABLES, columns=cols))
+    path = tables.stage_path(spark, "annotated", _key(spark, folder, ALL_TABLES, columns=cols))
     df = tables.materialize(
         spark, lambda: cleaning.annotate(panel, cols, finance_tickers(spark, folder)), path)
     return df, cols
@@ -144,7 +159,7 @@ def featured(spark: SparkSession, folder: str) -> DataFrame:
     from panelrisk.operators import cleaning
 
     ann, cols = annotated_panel(spark, folder)
-    path = tables.stage_path(spark, "featured", _key(folder, ALL_TABLES, columns=cols))
+    path = tables.stage_path(spark, "featured", _key(spark, folder, ALL_TABLES, columns=cols))
     df = tables.materialize(spark, lambda: cleaning.featured(ann), path, partition_by=["year"])
     return df.select(*[F.col(c).cast("int").alias(c) if c in ("year", "target") else F.col(c)
                        for c in cleaning.FEATURED_COLUMNS])

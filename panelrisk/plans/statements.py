@@ -23,15 +23,15 @@ def statement_panel(spark: SparkSession, folder: str, out_dir: str | None = None
     """Parse every export into one firm-year panel of the six core indicators.
 
     Exports without a header row are skipped (see ``files_without_header``); an
-    export with a header but no year column is an error. The panel is stored
-    partitioned by year; ``out_dir`` also receives the panel, the skipped files
-    and the per-file count of rejected firm rows.
+    export with a header but no year column is an error. The panel, the skipped
+    files and the per-file count of rejected firm rows are written to ``out_dir``,
+    or to the work folder if none is given.
     """
     panel = stages.core_panel(spark, folder)
     if out_dir:
         tables.write_table(panel, f"{out_dir}/panel", partition_by=["year"])
-        tables.write_table(skipped_files(spark, folder), f"{out_dir}/files_without_header")
-        tables.write_table(rejected_counts(spark, folder), f"{out_dir}/rejected_per_file")
+    stages.publish(spark, folder, "files_without_header", lambda: skipped_files(spark, folder), out_dir)
+    stages.publish(spark, folder, "rejected_per_file", lambda: rejected_counts(spark, folder), out_dir)
     return panel.select(*PANEL_COLUMNS)
 
 
@@ -141,7 +141,8 @@ def export_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Facts whose numeric value changed between an export and its later re-upload.
 
     Uploads sharing a file name are ordered by time (unknown times oldest, then
-    file id); each is paired with the one before it. Facts are compared by
+    file id); each is paired with the one before it and compared with that one only.
+    A name uploaded more than twice may thus list a fact once per pair. Facts are compared by
     ticker, year, indicator and scope; null against a number counts as a change.
     """
     files = stages.export_files(spark, folder)
@@ -149,14 +150,15 @@ def export_restatements(spark: SparkSession, folder: str) -> DataFrame:
     pairs = (files.select("file_id", "file_name", F.lag("file_id").over(w).alias("old_file"))
              .where(F.col("old_file").isNotNull())
              .select("file_name", F.col("old_file"), F.col("file_id").alias("new_file")))
-    facts = stages.long_facts(spark, folder).select(
+    pb = checked_broadcast(pairs)
+    paired = checked_broadcast(pairs.select(F.explode(F.array("old_file", "new_file")).alias("file_id")).distinct())
+    facts = stages.long_facts(spark, folder).join(paired, "file_id", "left_semi").select(
         "file_id", "row_idx", "col_idx", "ticker", "year", "indicator", "scope",
         text.is_blank(F.col("value")).alias("blank"), text.parse_decimal(F.col("value")).alias("num"))
     # per file and fact, the first non-blank cell by column then row, as the panel reads it
     keyed = facts.groupBy("file_id", "ticker", "year", "indicator", "scope").agg(
         F.min_by("num", F.struct("blank", "col_idx", "row_idx")).alias("num"))
-    pb = checked_broadcast(pairs)
-    k = ["file_name", "ticker", "year", "indicator", "scope"]
+    k = ["new_file", "file_name", "ticker", "year", "indicator", "scope"]
     old = keyed.join(pb, keyed.file_id == pb.old_file).select(
         *[F.col(c).alias(f"o_{c}") for c in k], F.col("num").alias("old_value"))
     new = keyed.join(pb, keyed.file_id == pb.new_file).select(

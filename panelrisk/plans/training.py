@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def _folded(spark: SparkSession, folder: str) -> tuple[bundles.Bundle, DataFrame
 
 def _family_path(spark: SparkSession, folder: str, family: training.Family) -> str:
     b = bundles.bundle(spark, folder)
-    key = stages._key(folder, stages.ALL_TABLES, family=family.name, grid=family.grid,
+    key = stages._key(spark, folder, stages.ALL_TABLES, family=family.name, grid=family.grid,
                       split=[b.manifest["train_cutoff_year"], b.manifest["test_year"]])
     return tables.stage_path(spark, f"model-{family.name}", key)
 
@@ -172,8 +173,10 @@ def _altman_result(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_suite(spark: SparkSession, folder: str, families: list[str] | None = None) -> DataFrame:
-    """Train every requested family (a failing family is skipped, all failing is an
-    error) and rank them with the Altman baseline."""
+    """Train every requested family and rank them with the Altman baseline.
+
+    A family that fails has a row with its ``error`` and no figures; all failing is an error.
+    """
     families = list(training.FAMILIES) if families is None else families
     parts, errors = [], {}
     for name in families:
@@ -186,6 +189,10 @@ def train_suite(spark: SparkSession, folder: str, families: list[str] | None = N
     out = _altman_result(spark, folder)
     for p in parts:
         out = out.unionByName(p)
+    out = out.withColumn("error", F.lit(None).cast("string"))
+    if errors:
+        failed = spark.createDataFrame(list(errors.items()), "model string, error string")
+        out = out.unionByName(failed, allowMissingColumns=True)
     return leaderboard(out)
 
 
@@ -247,9 +254,16 @@ def persist_model(spark: SparkSession, folder: str, family: str = "logistic") ->
 
 
 def planted_signal_check(spark: SparkSession, folder: str, families: list[str] | None = None) -> DataFrame:
-    """Per family: test AUC against the Altman baseline's and against chance (0.5)."""
-    board = train_suite(spark, folder, families)
-    alt = board.where(F.col("model") == evaluation.ALTMAN).select(F.col("test_auc").alias("altman_auc"))
-    return board.where(F.col("model") != evaluation.ALTMAN).join(F.broadcast(alt), how="inner").select(
+    """Per family, fitted once with its default settings: test AUC against the Altman
+    baseline's and against chance (0.5)."""
+    b = bundles.bundle(spark, folder)
+    parts = [evaluation.altman_scored(spark, folder).select("model", "label", "score")]
+    for name in list(training.FAMILIES) if families is None else families:
+        fam = training.FAMILIES[name]
+        scored = training.score(training.fit(fam, fam.default, b.split("train")), b.split("test"))
+        parts.append(scored.select(F.lit(name).alias("model"), F.col("target").alias("label"), "score"))
+    auc = metrics.roc_auc(reduce(DataFrame.unionByName, parts), ["model"]).select("model", F.col("auc").alias("test_auc"))
+    alt = auc.where(F.col("model") == evaluation.ALTMAN).select(F.col("test_auc").alias("altman_auc"))
+    return auc.where(F.col("model") != evaluation.ALTMAN).join(F.broadcast(alt), how="inner").select(
         "model", "test_auc", "altman_auc", (F.col("test_auc") > F.col("altman_auc")).alias("beats_altman"),
         (F.col("test_auc") > 0.5).alias("beats_chance"))

@@ -101,22 +101,25 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
-def input_fingerprint(folder: str, names: list[str]) -> str:
-    """Fingerprint of input tables by path, size and modification time of their files."""
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """Fingerprint of input tables by path, size and modification time of their files,
+    in whatever store the folder is."""
     parts = []
     for name in names:
-        p = table_path(folder, name)
-        if os.path.isdir(p):
-            for root, _, files in os.walk(p):
-                for f in sorted(files):
-                    st = os.stat(os.path.join(root, f))
-                    parts.append((os.path.join(root, f), st.st_size, int(st.st_mtime)))
-        elif os.path.exists(p):
-            st = os.stat(p)
-            parts.append((p, st.st_size, int(st.st_mtime)))
+        jpath, fs = _file_system(spark, table_path(folder, name))
+        if fs.exists(jpath):
+            found = fs.listFiles(jpath, True)
+            while found.hasNext():
+                f = found.next()
+                parts.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
         else:
-            parts.append((p, -1, -1))
-    return hashlib.sha1(json.dumps(parts).encode()).hexdigest()[:16]
+            parts.append((str(jpath), -1, -1))
+    return hashlib.sha1(json.dumps(sorted(parts)).encode()).hexdigest()[:16]
 
 
 def stage_path(spark: SparkSession, stage: str, key: dict) -> str:
@@ -126,9 +129,7 @@ def stage_path(spark: SparkSession, stage: str, key: dict) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jpath, fs = _file_system(spark, path)
     return fs.exists(jpath)
 
 

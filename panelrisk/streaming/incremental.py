@@ -28,10 +28,6 @@ class PanelStore:
     def _log(self) -> DataFrame | None:
         return tables.read_optional(self.spark, f"{self.root}/log")
 
-    def committed_files(self) -> set[int]:
-        log = self._log()
-        return set() if log is None else {int(r.file_id) for r in log.select("file_id").distinct().collect()}
-
     def next_batch_id(self) -> int:
         log = self._log()
         if log is None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from panelrisk.plans import bundle, statements
 from panelrisk.plans.sql import reference_sql
 from panelrisk.streaming.incremental import PanelStore
-from panelrisk.testing import compare, duckdb_frame
+from comparison import compare, duckdb_frame
 
 
 def test_folds_are_stratified_and_deterministic(spark, data_root):

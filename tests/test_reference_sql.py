@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 from panelrisk.plans.sql import available, reference_sql
-from panelrisk.testing import compare, duckdb_frame
+from comparison import compare, duckdb_frame
 
 MODULES = ["panelrisk.plans.statements", "panelrisk.plans.featured", "panelrisk.plans.studies",
            "panelrisk.plans.bundle", "panelrisk.plans.evaluation"]
