@@ -45,7 +45,7 @@ class Encoder:
         starts = (4 * np.flatnonzero(self.begins[ids])).tolist()
         data = ids.tobytes()
         self.known |= dict.fromkeys(words)
-        self.known |= {w: data[a:b] for w, a, b in zip(plain, starts, [*starts[1:], len(data)], strict=True)}
+        self.known |= {w: data[a:b] for w, a, b in zip(plain, starts, [*starts, len(data)][1:], strict=True)}
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""

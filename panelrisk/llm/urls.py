@@ -111,8 +111,8 @@ def fit(labelled: DataFrame, suffixes: DataFrame, most_rows: int = TRAINING_ROWS
     picked = labelled.filter(F.pmod(F.xxhash64("url", F.lit("training")), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = assembled(with_features(picked, suffixes)).select(
         "url_features", (F.col("ruled") == "block").cast("double").alias("blocked"))
-    trees = GBTClassifier(featuresCol="url_features", labelCol="blocked", maxIter=15, maxDepth=4, maxBins=64, stepSize=0.3,
-                          seed=7, cacheNodeIds=False)
+    trees = GBTClassifier(featuresCol="url_features", labelCol="blocked", maxIter=12, maxDepth=3, maxBins=64, stepSize=0.3,
+                          minInstancesPerNode=20, seed=7)
     return trees.fit(rows.coalesce(8))
 
 
