@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm.store import read, stored
 from panelrisk.llm.tokens import default_vocabulary, encoder
-from panelrisk.llm.words import utf8
+from panelrisk.llm.words import strings
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -87,8 +87,8 @@ def cut(docs: DataFrame, vocabulary: str, room: int = SEQUENCE_TOKENS, end_id: i
         seen = np.zeros(room + 1, np.int64)
         for batch in batches:
             found, row = [], []
-            for i, raw in enumerate(utf8(batch.column(1))):
-                ids = encode(raw.decode()) + end
+            for i, ids in enumerate(encode(strings(batch.column(1)))):
+                ids += end
                 n, start, piece = len(ids) // 4, 0, 0
                 while start < n:
                     length = (n - start) % room or room

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm.store import fresh_path, read, stored
 from panelrisk.llm.tokens import default_vocabulary, encoder
-from panelrisk.llm.words import utf8
+from panelrisk.llm.words import strings
 
 MAGIC = b"IDPLANE1"
 CHUNK = 1 << 16
@@ -132,8 +132,8 @@ def write_shards(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
                 store.create_dir(base, recursive=True)
                 out = store.open_output_stream(path)
                 writer = ShardWriter(out, batch.column(0).type)
-            for k, raw in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-                writer.add(k, encode(raw.decode()) + end)
+            for k, ids in zip(batch.column(0).to_pylist(), encode(strings(batch.column(1))), strict=True):
+                writer.add(k, ids + end)
         if writer:
             writer.close()
             out.close()

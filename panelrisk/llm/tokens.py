@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 
 CACHED_CHARACTERS = 16 << 20
+GROUP = 64  # texts whose new words are encoded together
 SPACE = "\u0120"  # how the vocabulary writes a space
 
 
@@ -32,8 +34,8 @@ class Encoder:
         self.known: dict[str, bytes | None] = {}
         self.room = CACHED_CHARACTERS
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
         """Cache the ids of words behind a space; None for what can't be cut off."""
@@ -41,22 +43,23 @@ class Encoder:
             self.known, self.room = {}, CACHED_CHARACTERS
         self.room -= sum(map(len, words))
         plain = [w for w in words if w and not w[0].isspace()]
-        ids = self._ids("".join(f" {w}" for w in plain))
+        ids = self._ids(["".join(f" {w}" for w in plain)])[0]
         starts = (4 * np.flatnonzero(self.begins[ids])).tolist()
         data = ids.tobytes()
         self.known |= dict.fromkeys(words)
         self.known |= {w: data[a:b] for w, a, b in zip(plain, starts, [*starts, len(data)][1:], strict=True)}
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        first, *words = text.split(" ")
-        distinct = set(words)
-        if new := distinct.difference(self.known):
-            self._learn(distinct if self.room < 0 else new)
-        ids = [self.known[w] for w in words]
-        if None in ids:
-            return self._ids(text).tobytes()
-        return self._ids(first).tobytes() + b"".join(ids)
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        for start in range(0, len(texts), GROUP):
+            group = texts[start:start + GROUP]
+            firsts, words = zip(*((first, rest) for first, *rest in (t.split(" ") for t in group)), strict=True)
+            distinct = set().union(*words)
+            if new := distinct.difference(self.known):
+                self._learn(distinct if self.room < 0 else new)
+            for text, first, rest in zip(group, self._ids(firsts), words, strict=True):
+                ids = list(map(self.known.__getitem__, rest))
+                yield self._ids([text])[0].tobytes() if None in ids else first.tobytes() + b"".join(ids)
 
 
 @lru_cache(maxsize=1)

@@ -19,6 +19,11 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
+def strings(column: pa.Array) -> list[str]:
+    """The texts of a string column; a null text is empty."""
+    return [t or "" for t in column.to_pylist()]
+
+
 def hashes(words: list[bytes]) -> np.ndarray:
     """One unsigned 64-bit hash per word, the same on every machine."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -16,8 +16,9 @@ TEXTS = [None, "", " ", "a  b", "a \n b", "end ", "it's <|endoftext|> 12", "x 
 
 def test_cached_words_give_the_ids_of_the_whole_text():
     encoder = Encoder(default_vocabulary())
-    for text in TEXTS[1:] * 2:
-        assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    texts = TEXTS[1:] * 20
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def test_shards_give_the_ids_back_in_key_order(spark):
@@ -25,9 +26,9 @@ def test_shards_give_the_ids_back_in_key_order(spark):
     found = shards.write_shards(docs, default_vocabulary())
     root = "file:///"
     rows = shards.map_shards(found, root, lambda key, start, ids: {"key": key, "start": start, "ids": ids}, "key long, start long, ids binary").collect()
-    encoder, start = Encoder(default_vocabulary()), 0
-    for row, text in zip(sorted(rows), reversed(TEXTS), strict=True):
-        assert (row.start, bytes(row.ids)) == (start, encoder.encode(text or "") + b"\2\0\0\0")
+    expected, start = Encoder(default_vocabulary()).encode([t or "" for t in reversed(TEXTS)]), 0
+    for row, ids in zip(sorted(rows), expected, strict=True):
+        assert (row.start, bytes(row.ids)) == (start, ids + b"\2\0\0\0")
         start += len(row.ids) // 4
 
 
@@ -56,7 +57,7 @@ def test_packing_is_gapless_and_complete(spark):
             assert offset == end
             end += length
         assert end <= 64
-    ids = Encoder(default_vocabulary()).encode(TEXTS[-1]) + b"\0\0\0\0"
+    ids = next(Encoder(default_vocabulary()).encode(TEXTS[-1:])) + b"\0\0\0\0"
     for r in (r for r in rows if r.doc_id == len(TEXTS) - 1):
         assert r.ids_crc32 == zlib.crc32(ids[4 * r.start:4 * (r.start + r.length)])
 
