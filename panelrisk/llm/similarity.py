@@ -5,9 +5,9 @@ rare to frequent, and similar nodes share one of their first ones (the prefix).
 lists map such shingles to nodes with their place in the order. Two relations between
 sets keep the lists from being paired up in full:
 
-* places: entries are skipped where their places in the order, or the shingles that one node
-  has alone, leave too few in common;
-* answers: in each list, the node that reaches the shingle first leads. Every node is first
+* places: entries are skipped where their places in the order, or shingles that one node
+  alone has, leave too few in common;
+* answers: in each list, the node with the fewest shingles of its own leads. Every node is first
   compared with the leader it meets most often. Nodes similar to the same leader are
   connected through it and need no comparison among themselves, and for other pairs the
   shingles in common with a shared leader bound those in common with each other.
@@ -80,25 +80,27 @@ def frequency_table(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, table: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Every row's ``node``, number of shingles ``n`` and rarest shingles ``prefix``."""
+    """Every row's ``node``, number of shingles ``n``, rarest shingles ``prefix`` and the frequency of their ``last``."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, firsts = [], [], []
+            nodes, sizes, firsts, lasts = [], [], [], []
             for raw in utf8(batch.column(1)):
                 items = shingles(raw, width)
                 n = len(items)
-                order = np.argsort(shared.value[items >> np.uint64(64 - TABLE_BITS)], kind="stable")
+                counts = shared.value[items >> np.uint64(64 - TABLE_BITS)]
+                order = np.argsort(counts, kind="stable")[:n + percent * n // -100 + 1 if n else 0]
+                lasts.append(int(counts[order[-1]]) if n else 0)
                 nodes.append(node_of(items) if n else None)
                 sizes.append(n)
-                firsts.append(items[order[:n + percent * n // -100 + 1 if n else 0]].view(np.int64))
+                firsts.append(items[order].view(np.int64))
             offsets = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*firsts, np.empty(0, np.int64)])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), lists],
-                                             names=["doc_id", "node", "n", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), lists, pa.array(lasts, pa.int64())],
+                                             names=["doc_id", "node", "n", "prefix", "last"])
 
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, node long, n int, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, node long, n int, prefix array<long>, last long")
 
 
 def whole_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -136,9 +138,14 @@ def _enough(common: Column, n: Column, m: Column, percent: int) -> Column:
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
-    """The places of a common shingle, and the shingles that either node has alone, leave enough to have in common."""
-    n, m, i, j, own_n, own_m = (F.col(side + c) for c in ("n", "pos", "own") for side in (a, b))
-    return _enough(F.least(F.least(i, j) + F.least(n - i, m - j), n - own_n, m - own_m), n, m, percent)
+    """A common shingle may be the first one of a similar pair.
+
+    What stands before it isn't in common. Nor are the shingles that a node alone has in its
+    prefix, if that prefix ends among more frequent shingles in the other node.
+    """
+    n, m, i, j, own_n, own_m, last_n, last_m = (F.col(side + c) for c in ("n", "pos", "own", "last") for side in (a, b))
+    others = F.when(last_n < last_m, n - own_n).when(last_n > last_m, m - own_m).otherwise(F.greatest(n - own_n, m - own_m))
+    return _enough(F.least(n - i, m - j, others), n, m, percent)
 
 
 def _compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
@@ -151,14 +158,14 @@ def _compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
 
 def links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs of nodes ``a`` and ``b`` that connect all similar nodes; not every similar pair is listed."""
-    postings = nodes.select("node", "n", F.posexplode("prefix").alias("pos", "item"))
+    postings = nodes.select("node", "n", "last", F.posexplode("prefix").alias("pos", "item"))
     shared = postings.groupBy("item").agg(F.count("*").alias("size")).filter("size > 1").select("item")
     listed = stored(postings.join(shared, "item"), "index-lists")
     own = listed.groupBy("node").agg((F.first("n") - F.ceil(F.first("n") * percent / 100) + 1 - F.count("*")).alias("own"))
     entries = stored(listed.join(own, "node"), "index-entries")
 
-    lead = entries.groupBy("item").agg(F.min(F.struct("pos", "node", "n", "own")).alias("lead")).select(
-        "item", F.col("lead.node").alias("lead"), F.col("lead.n").alias("lead_n"), F.col("lead.pos").alias("lead_pos"), F.col("lead.own").alias("lead_own"))
+    lead = entries.groupBy("item").agg(F.min(F.struct("own", "node", "n", "pos", "last")).alias("lead")).select(
+        "item", F.col("lead.node").alias("lead"), F.col("lead.n").alias("lead_n"), F.col("lead.pos").alias("lead_pos"), F.col("lead.own").alias("lead_own"), F.col("lead.last").alias("lead_last"))
     met = (entries.join(lead, "item").filter("node <> lead").filter(_possible("", "lead_", percent))
            .groupBy("node", "n", "lead", "lead_n").agg(F.count("*").alias("times")))
     chosen = stored(met.groupBy("node", "n").agg(F.max(F.struct("times", "lead", "lead_n")).alias("best")).select(
@@ -190,7 +197,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     which is null if none of its rows has one. Sets are told apart by 64-bit hashes.
     """
     rows = stored(prefixes(docs, frequency_table(docs, width), width, percent), "prefixes")
-    nodes = rows.filter("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    nodes = rows.filter("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("last").alias("last"))
     labels = connected_components(links(docs, nodes, width, percent))
     grouped = rows.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
