@@ -171,6 +171,54 @@ def export_restatements(spark: SparkSession, folder: str) -> DataFrame:
         "old_value", "new_value")
 
 
+PANEL_CELL = ["ticker", "exchange", "year", "indicator"]
+
+
+def _panel_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-blank cells of the core indicators, stored copies once, with the panel's order of choice."""
+    stages.check_year_columns(spark, folder)
+    column = F.create_map(*[F.lit(x) for pair in spec.CORE_INDICATORS.items() for x in pair])
+    return (stages.value_cells(spark, folder)
+            .where(F.col("indicator").isin(list(spec.CORE_INDICATORS)) & ~text.is_blank(F.col("value")))
+            .dropDuplicates(["file_id", "row_idx", "col_idx"])
+            .withColumns({"indicator": column[F.col("indicator")], "year": F.col("year").cast("int"),
+                          "order": F.struct("recency", "col_idx", "row_idx")}))
+
+
+def panel_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The export cell behind every value of the panel, and how many cells it was chosen from.
+
+    A value that is junk in the chosen cell is null here and in the panel.
+    """
+    chosen = F.min_by(F.struct("value", "file_id", "row_idx", "col_idx", "scope"), "order").alias("cell")
+    picked = _panel_cells(spark, folder).groupBy(*PANEL_CELL).agg(chosen, F.count("*").alias("candidates"))
+    return picked.select(*PANEL_CELL, text.parse_decimal(F.col("cell.value")).alias("value"),
+                         F.col("cell.value").alias("raw_value"), "cell.file_id", "cell.row_idx", "cell.col_idx",
+                         "cell.scope", "candidates")
+
+
+def restated_panel_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file name with several uploads: panel cells that differ from a panel without its re-uploads.
+
+    Leaving out a name's re-uploads changes only the cells they supply, and each of those
+    falls to the next choice from any other upload. So one ranking per panel cell serves all names.
+    """
+    name = Window.partitionBy("file_name")
+    uploads = stages.export_files(spark, folder).select(
+        "file_id", "file_name", F.count("*").over(name).alias("uploads"),
+        F.row_number().over(name.orderBy(F.col("uploaded_at").asc_nulls_first(), "file_id")).alias("nth"))
+    again = checked_broadcast(uploads.where("nth > 1").select("file_id", "file_name"))
+    best = (_panel_cells(spark, folder).join(again, "file_id", "left").groupBy(*PANEL_CELL, "file_name")
+            .agg(F.min("order").alias("order"), F.min_by("value", "order").alias("value"))
+            .withColumn("value", text.parse_decimal(F.col("value"))))
+    choice = Window.partitionBy(*PANEL_CELL).orderBy("order")
+    ranked = best.select("file_name", "value", F.row_number().over(choice).alias("rank"), F.lead("value").over(choice).alias("otherwise"))
+    changed = (ranked.where((F.col("rank") == 1) & F.col("file_name").isNotNull() & ~F.col("value").eqNullSafe(F.col("otherwise")))
+               .groupBy("file_name").agg(F.count("*").alias("changed_cells")))
+    return (uploads.where("uploads > 1 AND nth = 1").join(changed, "file_name", "left")
+            .select("file_name", "uploads", F.coalesce("changed_cells", F.lit(0)).alias("changed_cells")))
+
+
 def _fresh_root(spark: SparkSession, name: str) -> str:
     import uuid
 
