@@ -10,14 +10,16 @@ training run. Functions take ``(spark, folder)``.
 from __future__ import annotations
 
 import json
+import logging
 import time
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrisk import spec
-from panelrisk.operators import metrics, training
+from panelrisk.operators import metrics, ranks, training
 from panelrisk.plans import bundle as bundles
 from panelrisk.plans import evaluation, stages
 from panelrisk.sources import tables
@@ -203,28 +205,86 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
         "threshold", "train_time_seconds")
 
 
-def evaluate_saved_models(spark: SparkSession, folder: str, families: list[str] | None = None) -> DataFrame:
-    """Score test rows with each saved model at its stored cut next to the Altman
-    baseline: metrics per model, ranked."""
-    families = list(training.FAMILIES) if families is None else families
-    b = bundles.bundle(spark, folder)
-    test = b.split("test")
-    parts = [evaluation.altman_scored(spark, folder).withColumn("cut", F.lit(spec.DEFAULT_CUT))]
+def saved_model(spark: SparkSession, folder: str, name: str) -> str:
+    """Path of a family's saved model: the tuned one if ``train_family`` has run on these
+    inputs, else one fitted once with default settings and the default cut."""
+    fam = training.FAMILIES[name]
+    path = _family_path(spark, folder, fam)
+    if tables._exists(spark, f"{path}/result/_SUCCESS"):
+        return f"{path}/saved"
+    if not tables._exists(spark, f"{path}/untuned/metadata/_SUCCESS"):
+        model = training.fit(fam, fam.default, bundles.bundle(spark, folder).split("train"))
+        training.save_model(model, f"{path}/untuned", fam, spec.DEFAULT_CUT, {"params": fam.default})
+    return f"{path}/untuned"
+
+
+def score_saved(test: DataFrame, families: list[str], locate: Callable[[str], str]) -> tuple[list[DataFrame], dict[str, str]]:
+    """``(model, label, score, cut)`` of the test rows for each saved model, and the errors of
+    models that can't be loaded or scored; these are logged and don't stop the others."""
+    parts, errors = [], {}
+    tables.work_dir(test.sparkSession)
     for name in families:
-        res = train_family(spark, folder, name).first()
-        model, meta = training.load_model(res["model_path"], name)
-        if list(meta["features"]) != list(spec.MODEL_FEATURES):
-            raise ValueError(f"{name}: saved features {meta['features']} do not match the bundle")
-        sc = training.score(model, test)
-        parts.append(sc.select(F.lit(name).alias("model"), F.col("target").alias("label"), "score",
-                               F.lit(float(meta["threshold"])).alias("cut")))
-    allsc = parts[0]
-    for p in parts[1:]:
-        allsc = allsc.unionByName(p)
-    m = metrics.confusion(allsc, ["model", "cut"], cut="cut").join(metrics.roc_auc(allsc, ["model"]), "model")
-    return m.select("model", F.col("cut").alias("threshold"), "tp", "fp", "fn", "tn", "accuracy", "precision",
-                    "recall", "f1", "f2", "specificity", "auc").orderBy(
-        F.col("f2").desc_nulls_last(), F.col("recall").desc_nulls_last(), F.col("auc").desc_nulls_last(), "model")
+        try:
+            model, meta = training.load_model(locate(name), name)
+            if list(meta["features"]) != list(spec.MODEL_FEATURES):
+                raise ValueError(f"saved features {meta['features']} do not match the bundle")
+            scored = training.score(model, test).select(F.lit(name).alias("model"), F.col("target").alias("label"), "score",
+                                                        F.lit(float(meta["threshold"])).alias("cut"))
+            parts.append(scored.checkpoint())
+        except Exception as exc:  # isolate one model's failure
+            logging.getLogger(__name__).warning("saved model %s left out: %r", name, exc)
+            errors[name] = repr(exc)
+    return parts, errors
+
+
+def _evaluated(spark: SparkSession, folder: str, families: list[str] | None) -> tuple[DataFrame, dict[str, str]]:
+    """Scores of the saved models and of the rule baseline."""
+    families = list(training.FAMILIES) if families is None else families
+    parts, errors = score_saved(bundles.bundle(spark, folder).split("test"), families, lambda name: saved_model(spark, folder, name))
+    baseline = evaluation.altman_scored(spark, folder).withColumn("cut", F.lit(spec.DEFAULT_CUT))
+    return reduce(DataFrame.unionByName, parts, baseline), errors
+
+
+def evaluate_saved_models(spark: SparkSession, folder: str, families: list[str] | None = None) -> DataFrame:
+    """Metrics of each saved model at its stored cut next to the Altman baseline, ranked.
+
+    A model that can't be loaded or scored has a row with its ``error`` and no figures.
+    """
+    scores, errors = _evaluated(spark, folder, families)
+    m = metrics.confusion(scores, ["model", "cut"], cut="cut").join(metrics.roc_auc(scores, ["model"]), "model")
+    m = m.select("model", F.col("cut").alias("threshold"), "tp", "fp", "fn", "tn", "accuracy", "precision",
+                 "recall", "f1", "f2", "specificity", "auc", F.lit(None).cast("string").alias("error"))
+    if errors:
+        m = m.unionByName(spark.createDataFrame(list(errors.items()), "model string, error string"), allowMissingColumns=True)
+    return m.orderBy(F.col("f2").desc_nulls_last(), F.col("recall").desc_nulls_last(), F.col("auc").desc_nulls_last(), "model")
+
+
+MODEL_NAMES = {"logistic": "logistic_regression", "forest": "random_forest", "boosted": "boosted_trees",
+               evaluation.ALTMAN: "altman_z_score"}
+
+
+def curves(scores: DataFrame) -> DataFrame:
+    """ROC, precision-recall and calibration points of every model: ``model, curve, point, x, y``."""
+    by, rows = ["model"], scores.count()
+    roc = metrics.roc_curve(scores, by).select("model", F.lit("roc").alias("curve"), F.col("step").cast("long").alias("point"),
+                                               F.col("fpr").alias("x"), F.col("tpr").alias("y"))
+    # the end point has no threshold and comes last
+    placed = metrics.pr_curve(scores, by).withColumns({"place": F.coalesce("threshold", F.lit(float("inf"))), "one": F.lit(1)})
+    pr = ranks.cumulate(placed, by, "place", ["one"], rows_bound=rows + len(MODEL_NAMES)).select(
+        "model", F.lit("precision_recall").alias("curve"), F.col("one_below").cast("long").alias("point"),
+        F.col("recall").alias("x"), F.col("precision").alias("y"))
+    nth = F.row_number().over(Window.partitionBy("model").orderBy("bin"))  # ten bins at most
+    calibration = metrics.calibration_curve(scores, by).select(
+        "model", F.lit("calibration").alias("curve"), (nth - 1).cast("long").alias("point"),
+        F.col("mean_score").alias("x"), F.col("positive_share").alias("y"))
+    return roc.unionByName(pr).unionByName(calibration)
+
+
+def saved_model_curves(spark: SparkSession, folder: str, families: list[str] | None = None) -> DataFrame:
+    """Curves of the saved models and the rule baseline on the test rows."""
+    names = F.create_map(*[F.lit(x) for pair in MODEL_NAMES.items() for x in pair])
+    scores, _ = _evaluated(spark, folder, families)
+    return curves(scores).withColumn("model", names[F.col("model")])
 
 
 def score_rows(spark: SparkSession, folder: str, family: str = "logistic") -> DataFrame:
@@ -254,15 +314,11 @@ def persist_model(spark: SparkSession, folder: str, family: str = "logistic") ->
 
 
 def planted_signal_check(spark: SparkSession, folder: str, families: list[str] | None = None) -> DataFrame:
-    """Per family, fitted once with its default settings: test AUC against the Altman
-    baseline's and against chance (0.5)."""
-    b = bundles.bundle(spark, folder)
-    parts = [evaluation.altman_scored(spark, folder).select("model", "label", "score")]
-    for name in list(training.FAMILIES) if families is None else families:
-        fam = training.FAMILIES[name]
-        scored = training.score(training.fit(fam, fam.default, b.split("train")), b.split("test"))
-        parts.append(scored.select(F.lit(name).alias("model"), F.col("target").alias("label"), "score"))
-    auc = metrics.roc_auc(reduce(DataFrame.unionByName, parts), ["model"]).select("model", F.col("auc").alias("test_auc"))
+    """Per family's saved model: test AUC against the Altman baseline's and against chance (0.5)."""
+    scores, errors = _evaluated(spark, folder, families)
+    if errors:
+        raise RuntimeError(f"models without scores: {errors}")
+    auc = metrics.roc_auc(scores, ["model"]).select("model", F.col("auc").alias("test_auc"))
     alt = auc.where(F.col("model") == evaluation.ALTMAN).select(F.col("test_auc").alias("altman_auc"))
     return auc.where(F.col("model") != evaluation.ALTMAN).join(F.broadcast(alt), how="inner").select(
         "model", "test_auc", "altman_auc", (F.col("test_auc") > F.col("altman_auc")).alias("beats_altman"),
