@@ -3,23 +3,75 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
-
 CACHED_CHARACTERS = 16 << 20
-GROUP = 64  # texts whose new words are encoded together
-SPACE = "\u0120"  # how the vocabulary writes a space
+# Letters of the Latin, Greek and Cyrillic blocks, which every Unicode version in use agrees on.
+END_OF_BLOCKS = 0x500
+LETTERS = re.compile(f"[{''.join(c for c in map(chr, range(END_OF_BLOCKS)) if c.isalpha())}]+")
+
+
+def byte_characters() -> str:
+    """How byte-level vocabularies write each byte: visible Latin-1 characters as they are, the others from U+0100 on."""
+    hidden = [*range(33), *range(127, 161), 173]
+    return "".join(chr(256 + hidden.index(b)) if b in hidden else chr(b) for b in range(256))
+
+
+class WordIds(dict):
+    """The ids of words that follow a space, found when first asked for; None for what can't be cut off.
+
+    The vocabulary's word pattern ends a token where a run of letters ends. So the letters
+    that a word begins with and the rest of it are encoded apart, and words that differ
+    in punctuation alone share their letters' ids.
+    """
+
+    def __init__(self, tokenizer) -> None:
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.bytes = byte_characters()
+        self.rests: dict[str, bytes] = {"": b""}
+        self.room = CACHED_CHARACTERS
+
+    def whole(self, text: str) -> bytes:
+        """The ids of any text as little-endian unsigned 32-bit integers."""
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes | None:
+        if self.room < 0:
+            self.clear()
+            self.rests, self.room = {"": b""}, CACHED_CHARACTERS
+        self.room -= len(word)
+        letters = LETTERS.match(word)
+        rest = word[letters.end():] if letters else word
+        if not word or word[0].isspace():
+            ids = None
+        elif not letters or (rest and ord(rest[0]) >= END_OF_BLOCKS):
+            ids = self.whole(f" {word}")
+        elif rest:
+            if rest not in self.rests:
+                self.room -= len(rest)
+                self.rests[rest] = self.whole(rest)
+            after = self.rests[rest]  # the lookup below may empty the cache
+            ids = self[letters[0]] + after
+        else:
+            written, _ = charmap_decode(f" {word}".encode(), "strict", self.bytes)
+            found = [token.id for token in self.model.tokenize(written)]
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
 
 
 class Encoder:
     """Encodes texts with the tokenizers library, each distinct word once.
 
     Byte-level BPE never merges across a space that stands before a visible character,
-    so a text may be cut there and the ids of its words joined. New words are encoded in
-    one go and told apart by their leading space. A text where a space stands before
-    other white space or at the end is encoded whole.
+    so a text may be cut there and the ids of its words joined. A text where a space
+    stands before other white space or at the end is encoded whole.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -28,38 +80,14 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        tokens = self.tokenizer.get_vocab()
-        self.begins = np.zeros(max(tokens.values()) + 1, bool)
-        self.begins[[i for token, i in tokens.items() if token.startswith(SPACE)]] = True
-        self.known: dict[str, bytes | None] = {}
-        self.room = CACHED_CHARACTERS
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        """Cache the ids of words behind a space; None for what can't be cut off."""
-        if self.room < 0:
-            self.known, self.room = {}, CACHED_CHARACTERS
-        self.room -= sum(map(len, words))
-        plain = [w for w in words if w and not w[0].isspace()]
-        ids = self._ids(["".join(f" {w}" for w in plain)])[0]
-        starts = (4 * np.flatnonzero(self.begins[ids])).tolist()
-        data = ids.tobytes()
-        self.known |= dict.fromkeys(words)
-        self.known |= {w: data[a:b] for w, a, b in zip(plain, starts, [*starts, len(data)][1:], strict=True)}
+        self.known = WordIds(self.tokenizer)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        for start in range(0, len(texts), GROUP):
-            group = texts[start:start + GROUP]
-            firsts, words = zip(*((first, rest) for first, *rest in (t.split(" ") for t in group)), strict=True)
-            distinct = set().union(*words)
-            if new := distinct.difference(self.known):
-                self._learn(distinct if self.room < 0 else new)
-            for text, first, rest in zip(group, self._ids(firsts), words, strict=True):
-                ids = list(map(self.known.__getitem__, rest))
-                yield self._ids([text])[0].tobytes() if None in ids else first.tobytes() + b"".join(ids)
+        for text in texts:
+            first, *words = text.split(" ")
+            ids = list(map(self.known.__getitem__, words))
+            yield self.known.whole(text) if None in ids else self.known.whole(first) + b"".join(ids)
 
 
 @lru_cache(maxsize=1)

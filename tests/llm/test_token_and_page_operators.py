@@ -1,6 +1,7 @@
 """Round trips of files, packing and URL verdicts on small made-up rows."""
 
 import io
+import random
 import zlib
 
 import numpy as np
@@ -16,7 +17,10 @@ TEXTS = [None, "", " ", "a  b", "a \n b", "end ", "it's <|endoftext|> 12", "x 
 
 def test_cached_words_give_the_ids_of_the_whole_text():
     encoder = Encoder(default_vocabulary())
-    texts = TEXTS[1:] * 20
+    encoder.known.room = 2000  # so that the cache is emptied on the way
+    pick = random.Random(5)
+    odd = ["".join(pick.choices("abéñЖя中ª²½٣\u0301\u00ad_'’sdtl19.,!?<|>😀\n\t\xa0\u3000     ", k=pick.randint(0, 40))) for _ in range(3000)]
+    texts = TEXTS[1:] * 20 + odd
     for text, ids in zip(texts, encoder.encode(texts), strict=True):
         assert ids == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
