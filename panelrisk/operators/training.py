@@ -1,17 +1,16 @@
-"""Classifier training on the bundle with Spark MLlib.
-
-Three families: balanced logistic regression on standardized inputs, a
-balanced random forest and weighted boosted trees on unscaled inputs. For each,
-a grid of candidates is scored by mean F2 (at the default cut) over five
-stratified folds; the best candidate is re-fitted on the other folds to score
-every training row out of fold, the cut with the best F2 on those scores is
-kept, and the candidate is refitted on all training rows. Class weights are
-recomputed on each fit's own rows, as a balanced weighting does.
-
-Fits run concurrently on driver threads, about one per task slot of the
-cluster (as MLlib's ``CrossValidator`` does with ``parallelism``); each fit
-is itself a distributed MLlib job. Candidates that map to the same MLlib settings are
-fitted once and share their scores.
+"""Classifier training on the bundle.
+
+Three families: balanced logistic regression on standardized inputs, a balanced random
+forest and weighted boosted trees on unscaled inputs. Every candidate of a family's grid is
+fitted without one fold after another, and scores the rows of that fold. These held-out
+scores decide everything else: the best candidate by mean F2 at the default cut, and the cut
+with the best F2. The winner is then fitted on all rows. Class weights are those of each
+fit's own rows.
+
+Candidates that differ only in how many trees they take, how deep they go or how small a node
+they split are read off the same trees (see ``ensembles``). While the rows fit in one task,
+each task makes a few fits; beyond that the fits run over all blocks of rows in step. Held-out
+scores are written fold by fold, so a run that was stopped makes only the fits it lacks.
 """
 
 from __future__ import annotations
@@ -19,18 +18,20 @@ from __future__ import annotations
 import itertools
 import json
 import math
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk import spec
-from panelrisk.operators import metrics
+from panelrisk.operators import ensembles, logistic, metrics
+from panelrisk.operators.blocks import Block, InOneTask, Spread, packed
 from panelrisk.sources import tables
 
 SCALED = [f"{c}_scaled" for c in spec.MODEL_FEATURES]
@@ -46,8 +47,6 @@ class Family:
     weighting: str  # "balanced" or "positive"
     grid: list[dict]
     default: dict
-    parallelism: int = 4
-    extra: dict = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -67,201 +66,225 @@ FOREST = Family(
     "forest", "unscaled", "balanced",
     _product(n_estimators=[100, 200], max_depth=[3, 5, 10, None], max_features=["sqrt", "log2"],
              min_samples_split=[2, 5], min_samples_leaf=[1, 2]),
-    {"n_estimators": 100, "max_depth": None, "max_features": "sqrt", "min_samples_split": 2, "min_samples_leaf": 1},
-    parallelism=4, extra={"heap_gb_per_fit": 2.0})
+    {"n_estimators": 100, "max_depth": None, "max_features": "sqrt", "min_samples_split": 2, "min_samples_leaf": 1})
 BOOSTED = Family(
     "boosted", "unscaled", "positive",
     _product(n_estimators=[100, 200], max_depth=[3, 5], learning_rate=[0.01, 0.1], subsample=[0.8, 1.0],
              colsample_bytree=[0.8, 1.0]),
-    {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.3, "subsample": 1.0, "colsample_bytree": 1.0},
-    parallelism=8)
+    {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.3, "subsample": 1.0, "colsample_bytree": 1.0})
 FAMILIES = {f.name: f for f in (LOGISTIC, FOREST, BOOSTED)}
 
 MAX_TREE_DEPTH = 30
-# Rows per partition of a fit's input (see ``fit``).
-FIT_ROWS_PER_PARTITION = 500_000
-# Upper bound on model fits in flight from one driver.
-MAX_CONCURRENT_FITS = 64
+ENTRIES_IN_MEMORY = 5_000_000
+"""Rows times trees that a forest grows at once."""
+WAVES = 3
+"""Folds whose fits are submitted together, so that no slot waits for the last fit of a fold."""
 
+SCORES = "candidate int, fold int, ticker string, year int, target int, score double"
 
-def _heap_gb(spark) -> float:
-    text = (spark.sparkContext.getConf().get("spark.driver.memory", "1g") or "1g").strip().lower()
-    units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
-    try:
-        return float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 1024 ** 3
-    except ValueError:
-        return 1.0
-
-
-def workers(family: Family, spark, requested: int | None = None) -> int:
-    """Concurrent fits: the requested number, else one per task slot of the cluster
-    (at least the family's setting, at most ``MAX_CONCURRENT_FITS``), capped by driver
-    heap for memory-heavy learners (deep forests hold large aggregation buffers and
-    models). Each fit's input is a few partitions, so a fit uses few slots at a time
-    and more slots mean more fits in flight."""
-    if requested is None:
-        slots = spark.sparkContext.defaultParallelism
-        n = min(max(family.parallelism, slots), MAX_CONCURRENT_FITS)
-    else:
-        n = requested
-    per_fit = family.extra.get("heap_gb_per_fit")
-    if per_fit:
-        n = min(n, max(1, int(_heap_gb(spark) // per_fit)))
-    return max(1, n)
-
-
-def _features_per_node(choice, k: int) -> str:
-    # sklearn rounds sqrt and log2 down; MLlib's named strategies round up, so pass the count
-    if choice in (None, 1.0, "all"):
-        return "all"
-    if choice == "sqrt":
-        return str(max(1, int(math.sqrt(k))))
-    if choice == "log2":
-        return str(max(1, int(math.log2(k))))
-    return str(float(choice))
-
-
-def estimator(family: Family, params: dict, n_rows: int, seed: int = spec.SEED):
-    """MLlib estimator for one candidate; ``n_rows`` sizes the logistic penalty."""
-    k = len(family.columns)
-    if family.name == "logistic":
-        # C-weighted loss plus penalty, rescaled to MLlib's mean-loss objective
-        reg = 1.0 / (float(params["C"]) * max(n_rows, 1))
-        return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=1000,
-                                  regParam=reg, elasticNetParam=1.0 if params["penalty"] == "l1" else 0.0,
-                                  standardization=False, fitIntercept=True)
+
+@dataclass
+class Model:
+    """A fitted candidate: coefficients with the intercept last, or trees."""
+
+    family: str
+    params: dict
+    body: np.ndarray | ensembles.Trees
+
+    def score(self, x: np.ndarray) -> np.ndarray:
+        """Probability of label 1 for rows of inputs, each on its own."""
+        if self.family == "logistic":
+            return logistic.sigmoid(logistic.with_ones(x) @ self.body)
+        trees = self.body.first(self.params["n_estimators"])
+        if self.family == "forest":
+            return trees.leaves(x, tree_depth(self.params), self.params["min_samples_split"]).mean(0)
+        return logistic.sigmoid(self.params["learning_rate"] * trees.leaves(x, self.params["max_depth"]).sum(0))
+
+
+def tree_depth(params: dict) -> int:
+    return MAX_TREE_DEPTH if params["max_depth"] is None else params["max_depth"]
+
+
+def inputs_per_node(choice: str | float | None, columns: int) -> int:
+    """How many inputs a node may be cut by; square root and logarithm are rounded down."""
+    counts = {"sqrt": math.sqrt(columns), "log2": math.log2(columns), None: columns}
+    return max(1, int(counts[choice] if choice in counts else choice * columns))
+
+
+def grown_alike(family: Family, params: dict) -> tuple:
+    """What makes two candidates need trees of their own; the others' trees contain theirs."""
     if family.name == "forest":
-        depth = MAX_TREE_DEPTH if params["max_depth"] is None else int(params["max_depth"])
-        return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
-                                      numTrees=int(params["n_estimators"]), maxDepth=depth,
-                                      featureSubsetStrategy=_features_per_node(params["max_features"], k),
-                                      minInstancesPerNode=int(params["min_samples_leaf"]), seed=seed,
-                                      maxMemoryInMB=1024, cacheNodeIds=True)
-    return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", lossType="logistic",
-                         maxIter=int(params["n_estimators"]), maxDepth=int(params["max_depth"]),
-                         stepSize=float(params["learning_rate"]), subsamplingRate=float(params["subsample"]),
-                         featureSubsetStrategy=_features_per_node(params["colsample_bytree"], k), seed=seed)
-
-
-def mllib_key(family: Family, params: dict) -> str:
-    """Identity of the MLlib settings a candidate maps to (duplicates fit once)."""
-    est = estimator(family, params, 1)
-    return json.dumps({p.name: v for p, v in sorted(est.extractParamMap().items(), key=lambda kv: kv[0].name)
-                       if p.name not in ("regParam",)} | {"C": params.get("C")}, default=str, sort_keys=True)
-
-
-def with_weights(df: DataFrame, family: Family, label: str = "target") -> DataFrame:
-    """Add ``label`` (double) and ``weight``: balanced n / (2 n_class), or positives
-    weighted max(neg / pos, 1) for the boosting family; computed on these rows."""
-    c = df.groupBy(label).count().collect()
-    counts = {int(r[label]): int(r["count"]) for r in c}
-    n = sum(counts.values())
-    pos, neg = counts.get(1, 0), counts.get(0, 0)
-    if family.weighting == "balanced":
-        w1 = n / (2.0 * pos) if pos else 0.0
-        w0 = n / (2.0 * neg) if neg else 0.0
-    else:
-        w1 = max(neg / pos, 1.0) if pos else 1.0
-        w0 = 1.0
-    out = df.withColumn("label", F.col(label).cast("double"))
-    return out.withColumn("weight", F.when(F.col(label) == 1, F.lit(w1)).otherwise(F.lit(w0)))
+        return inputs_per_node(params["max_features"], len(family.columns)), params["min_samples_leaf"]
+    if family.name == "boosted":
+        return tuple(params[name] for name in ("max_depth", "learning_rate", "subsample", "colsample_bytree"))
+    return ()
 
 
-def fit(family: Family, params: dict, train: DataFrame, label: str = "target") -> PipelineModel:
-    """Fit one candidate on ``train`` (assembler plus classifier).
+def same_result(family: Family, params: dict) -> str:
+    """Equal for candidates that can't differ."""
+    return json.dumps([grown_alike(family, params), {k: v for k, v in params.items() if k != "max_features"}])
 
-    The fit input gets one partition per ``FIT_ROWS_PER_PARTITION`` rows: an
-    iterative learner runs several jobs per iteration, and on a small fold most
-    of each job is per-task overhead, while a large fold still spreads out.
-    """
-    w = with_weights(train, family, label)
-    n = w.count()
-    w = w.coalesce(max(1, math.ceil(n / FIT_ROWS_PER_PARTITION)))
-    asm = VectorAssembler(inputCols=family.columns, outputCol="features", handleInvalid="error")
-    return Pipeline(stages=[asm, estimator(family, params, n)]).fit(w)
 
+def class_weights(weighting: str, positives: float, negatives: float) -> tuple[float, float]:
+    """Weights of labels 0 and 1: balanced n / (2 n_class), or positives weighted max(neg / pos, 1)."""
+    if weighting == "balanced":
+        return tuple((positives + negatives) / (2 * n) if n else 0.0 for n in (negatives, positives))
+    return 1.0, max(negatives / positives, 1.0) if positives else 1.0
 
-def score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Positive-class probability as ``score``; failing that, the margin min-max scaled
-    over the batch (0 when constant); failing that, the hard prediction."""
-    out = model.transform(df)
-    cols = out.columns
-    if "probability" in cols:
-        s = vector_to_array("probability")[1]
-    elif "rawPrediction" in cols:
-        m = vector_to_array("rawPrediction")[1]
-        mm = out.agg(F.min(m).alias("lo"), F.max(m).alias("hi")).first()
-        span = (mm["hi"] - mm["lo"]) if mm["hi"] is not None else 0.0
-        s = (m - F.lit(mm["lo"])) / F.lit(span) if span else F.lit(0.0)
+
+def label_counts(block: Block, left_out: int) -> np.ndarray:
+    return np.bincount(block.label[block.fold != left_out].astype(int), minlength=2)[:2]
+
+
+def bin_edges(rows: DataFrame, columns: list[str]) -> list[np.ndarray]:
+    """Cuts that deal each input's values into bins of about equal size."""
+    shares = F.array(*[F.lit(i / ensembles.BINS) for i in range(1, ensembles.BINS)])
+    found = rows.agg(*[F.percentile_approx(F.col(c).cast("double"), shares, 10_000).alias(c) for c in columns]).first()
+    return [np.unique(np.array(found[c] or [], float)) for c in columns]
+
+
+def learn(family: Family, candidates: list[dict], rows: InOneTask | Spread, edges: list[np.ndarray], left_out: int = -1) -> list[Model]:
+    """Fit every candidate on the rows outside a fold."""
+    negatives, positives = rows.total(partial(label_counts, left_out=left_out))
+    weights = class_weights(family.weighting, positives, negatives)
+    if family.name == "logistic":
+        strength = np.array([1 / c["C"] for c in candidates])
+        absolute = np.array([c["penalty"] == "l1" for c in candidates])
+
+        def inputs(block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
+            weight = np.where(block.label == 1, weights[1], weights[0]) * (block.fold != left_out)
+            return [(block.x, weight)] * len(candidates)
+
+        found = logistic.fit(rows, inputs, strength * absolute, strength * ~absolute, len(family.columns))
+        return [Model(family.name, *pair) for pair in zip(candidates, found, strict=True)]
+    kinds = {grown_alike(family, c): c for c in candidates}
+    most, total = max(c["n_estimators"] for c in candidates), int(positives + negatives)
+    if family.name == "boosted":
+        trees = dict(zip(kinds, ensembles.boosted(rows, edges, list(kinds.values()), most, left_out, weights), strict=True))
     else:
-        s = F.col("prediction").cast("double")
-    drop = [c for c in ("features", "rawPrediction", "probability", "prediction", "weight", "label") if c in cols]
-    return out.withColumn("score", s.cast("double")).drop(*drop)
+        depth, step = max(map(tree_depth, candidates)), max(1, ENTRIES_IN_MEMORY // max(total, 1))
+        trees = {kind: ensembles.joined([ensembles.forest(rows, edges, range(low, min(low + step, most)), left_out, weights, kind[0], depth, kind[1], total)
+                                         for low in range(0, most, step)]) for kind in kinds}
+    return [Model(family.name, c, trees[grown_alike(family, c)]) for c in candidates]
 
 
-def fold_metrics(family: Family, params: dict, train: DataFrame, held_out: DataFrame,
-                 cut: float = spec.DEFAULT_CUT) -> tuple[float, float | None]:
-    """Fit on ``train`` and return (F2 at ``cut``, ROC AUC) on ``held_out``; the fitted
-    model is dropped as soon as it has scored."""
-    model = fit(family, params, train)
-    sc = score(model, held_out).select(F.lit("m").alias("model"), F.col("target").alias("label"), "score")
-    r = metrics.confusion(sc, ["model"], cut=cut).join(metrics.roc_auc(sc, ["model"]), "model").first()
-    return float(r["f2"]), (None if r["auc"] is None else float(r["auc"]))
+def held_out_rows(block: Block, models: dict[int, Model], fold: int) -> pd.DataFrame:
+    """Scores of a fold's rows by models that didn't learn from it."""
+    rows = block.fold == fold
+    ids = block.ids[rows].assign(target=block.label[rows].astype(int), fold=fold)
+    return pd.concat([ids.assign(candidate=i, score=m.score(block.x[rows])) for i, m in models.items()])[
+        ["candidate", "fold", "ticker", "year", "target", "score"]]
 
 
-def cross_validate(family: Family, folded: DataFrame, candidates: list[dict], k: int = spec.FOLDS,
-                   parallelism: int | None = None, cut: float = spec.DEFAULT_CUT) -> DataFrame:
-    """Per candidate and fold: F2 at ``cut`` and AUC on the held-out fold.
+def cross_validate(family: Family, folded: DataFrame, candidates: list[dict], path: str, k: int = spec.FOLDS, most: int | None = None) -> DataFrame:
+    """Held-out scores of every training row by every candidate: ``candidate, fold, ticker, year, target, score``.
 
-    ``folded`` carries a ``fold`` column. Each (distinct setting, fold) is one
-    task on a driver thread that keeps only its two numbers. Returns
-    ``(candidate, fold, f2, auc)``.
+    ``folded`` has a ``fold`` column. The scores of each fold are written under ``path``; those
+    already there are not made again. Of candidates that can't differ, only the first has rows
+    (see ``fold_metrics``).
     """
-    keys = [mllib_key(family, p) for p in candidates]
-    unique = list(dict.fromkeys(keys))
-    first = {kk: candidates[keys.index(kk)] for kk in unique}
-    tasks = [(ui, fold) for fold in range(k) for ui in range(len(unique))]
-
-    def run(task):
-        ui, fold = task
-        tr = folded.where(F.col("fold") != fold)
-        te = folded.where(F.col("fold") == fold)
-        return task, fold_metrics(family, first[unique[ui]], tr, te, cut)
-
-    with ThreadPoolExecutor(max_workers=workers(family, folded.sparkSession, parallelism)) as pool:
-        per_unique = dict(pool.map(run, tasks))
-    rows = []
-    for ci, kk in enumerate(keys):
-        ui = unique.index(kk)
-        for fold in range(k):
-            f2, a = per_unique[(ui, fold)]
-            rows.append((ci, fold, f2, a))
-    return folded.sparkSession.createDataFrame(rows, "candidate int, fold int, f2 double, auc double")
+    spark = folded.sparkSession
+    missing = [fold for fold in range(k) if not tables._exists(spark, f"{path}/fold={fold}/_SUCCESS")]
+    if missing:
+        firsts = {same_result(family, c): i for i, c in reversed(list(enumerate(candidates)))}
+        wanted = {i: candidates[i] for i in sorted(firsts.values())}
+        rows = packed(folded, family.columns, "fold", **({"most": most} if most is not None else {}))
+        edges = bin_edges(folded, family.columns) if family.name != "logistic" else []
+        make = partial(_scores_in_tasks, spark, spark.sparkContext.broadcast(rows)) if isinstance(rows, InOneTask) else partial(_scores_in_step, spark, rows)
+        with ThreadPoolExecutor(WAVES) as pool:
+            list(pool.map(lambda fold: make(family, wanted, edges, fold).drop("fold").write.mode("overwrite").parquet(f"{path}/fold={fold}"), missing))
+        rows.release()
+    parts = [spark.read.schema(SCORES.replace("fold int, ", "")).parquet(f"{path}/fold={fold}").withColumn("fold", F.lit(fold)) for fold in range(k)]
+    return parts[0] if k == 1 else _union(parts)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _scores_in_tasks(spark: SparkSession, rows, family: Family, wanted: dict[int, dict], edges: list[np.ndarray], fold: int) -> DataFrame:
+    """One task for each set of candidates that share their trees."""
+    kinds: dict[tuple, list[int]] = {}
+    for i, c in wanted.items():
+        kinds.setdefault(grown_alike(family, c), []).append(i)
+    shares = list(kinds.values())
+
+    def fit_share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for share in batch["id"]:
+                models = learn(family, [wanted[i] for i in shares[share]], rows.value, edges, fold)
+                yield held_out_rows(rows.value.block, dict(zip(shares[share], models, strict=True)), fold)
+
+    return spark.range(0, len(shares), 1, len(shares)).mapInPandas(fit_share, SCORES)
+
+
+def _scores_in_step(spark: SparkSession, rows: Spread, family: Family, wanted: dict[int, dict], edges: list[np.ndarray], fold: int) -> DataFrame:
+    """All candidates together, over all blocks of rows."""
+    models = spark.sparkContext.broadcast(dict(zip(wanted, learn(family, list(wanted.values()), rows, edges, fold), strict=True)))
+    return spark.createDataFrame(rows.rdd.flatMap(lambda block: held_out_rows(block, models.value, fold).astype(object).values.tolist()), SCORES)
+
+
+def fold_metrics(family: Family, candidates: list[dict], scores: DataFrame, cut: float = spec.DEFAULT_CUT) -> DataFrame:
+    """Per candidate and fold: F2 at ``cut`` and AUC, all measured by one grouped job."""
+    by = ["candidate", "fold"]
+    sc = scores.withColumnRenamed("target", "label")
+    found = metrics.confusion(sc, by, cut=cut).join(metrics.roc_auc(sc, by), by).select(F.col("candidate").alias("made"), "fold", "f2", "auc")
+    firsts: dict[str, int] = {}
+    made = [(i, firsts.setdefault(same_result(family, c), i)) for i, c in enumerate(candidates)]
+    return scores.sparkSession.createDataFrame(made, "candidate int, made int").join(found, "made").drop("made")
+
+
+def made_by(family: Family, candidates: list[dict], which: int) -> int:
+    """The candidate whose held-out scores are those of ``which``."""
+    return next(i for i, c in enumerate(candidates) if same_result(family, c) == same_result(family, candidates[which]))
 
 
 def pick_best(cv: DataFrame) -> tuple[int, float]:
     """Best mean fold F2; the first candidate wins ties."""
-    r = (cv.groupBy("candidate").agg(F.avg("f2").alias("m"))
+    r = (cv.groupBy("candidate").agg(F.round(F.avg("f2"), 12).alias("m"))
          .orderBy(F.col("m").desc(), F.col("candidate").asc()).first())
     return int(r["candidate"]), float(r["m"])
 
 
-def oof_scores(family: Family, params: dict, folded: DataFrame, k: int = spec.FOLDS,
-               parallelism: int | None = None) -> DataFrame:
-    """Every training row scored by the candidate fitted on the other folds."""
-    def run(f: int) -> DataFrame:
-        model = fit(family, params, folded.where(F.col("fold") != f))
-        scored = score(model, folded.where(F.col("fold") == f)).select("ticker", "year", "target", "fold", "score")
-        # stored in the shared checkpoint folder, so the model can go and the scores survive
-        tables.work_dir(scored.sparkSession)
-        return scored.checkpoint(eager=True)
+def fit(family: Family, params: dict, train: DataFrame) -> Model:
+    """Fit one candidate on all rows, in a task of its own if they fit there."""
+    rows = packed(train, family.columns)
+    edges = bin_edges(train, family.columns) if family.name != "logistic" else []
+    model, = learn(family, [params], rows, edges)
+    rows.release()
+    return model
 
-    with ThreadPoolExecutor(max_workers=workers(family, folded.sparkSession, parallelism)) as pool:
-        parts = list(pool.map(run, range(k)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def score(model, df: DataFrame) -> DataFrame:
+    """Add the probability of label 1 as ``score``, row by row.
+
+    Also takes a fitted MLlib model: then the positive class's probability; failing that, the margin
+    min-max scaled over the batch (0 when constant); failing that, the hard prediction.
+    """
+    if isinstance(model, Model):
+        columns = [F.col(c).cast("double") for c in FAMILIES[model.family].columns]
+        if model.family == "logistic":
+            total = sum((c * float(b) for c, b in zip(columns, model.body, strict=False)), F.lit(float(model.body[-1])))
+            return df.withColumn("score", 1 / (1 + F.exp(-total)))
+        known = df.sparkSession.sparkContext.broadcast(model)
+        by_trees = F.pandas_udf(lambda *x: pd.Series(known.value.score(np.column_stack(x))), "double")
+        return df.withColumn("score", by_trees(*columns))
+    out = model.transform(df)
+    cols = out.columns
+    if "probability" in cols:
+        s = vector_to_array("probability")[1]
+    elif "rawPrediction" in cols:
+        m = vector_to_array("rawPrediction")[1]
+        mm = out.agg(F.min(m).alias("lo"), F.max(m).alias("hi")).first()
+        span = (mm["hi"] - mm["lo"]) if mm["hi"] is not None else 0.0
+        s = (m - F.lit(mm["lo"])) / F.lit(span) if span else F.lit(0.0)
+    else:
+        s = F.col("prediction").cast("double")
+    drop = [c for c in ("features", "rawPrediction", "probability", "prediction") if c in cols]
+    return out.withColumn("score", s.cast("double")).drop(*drop)
 
 
 def tune_cut(oof: DataFrame, cuts: list[float] | None = None) -> tuple[float, dict]:
@@ -272,32 +295,32 @@ def tune_cut(oof: DataFrame, cuts: list[float] | None = None) -> tuple[float, di
     return float(best["cut"]), {k: float(best[k]) for k in ("f2", "recall", "precision")}
 
 
-def save_model(model: PipelineModel, path: str, family: Family, threshold: float, extra: dict | None = None) -> None:
-    """Save the fitted pipeline and a metadata document (threshold, features, input kind)."""
-    model.write().overwrite().save(f"{path}/model")
+def save_model(model: Model, path: str, family: Family, threshold: float, extra: dict | None = None) -> None:
+    """Save the fitted model and a metadata document (threshold, features, input kind)."""
+    spark = SparkSession.getActiveSession()
+    body = model.body.to_bytes() if isinstance(model.body, ensembles.Trees) else model.body.astype(float).tobytes()
+    spark.createDataFrame([(model.family, json.dumps(model.params), body)], "family string, params string, body binary").coalesce(1) \
+        .write.mode("overwrite").parquet(f"{path}/model")
     meta = {"family": family.name, "threshold": threshold, "features": list(spec.MODEL_FEATURES),
             "input_data": family.input_kind, **(extra or {})}
-    from pyspark.sql import SparkSession
-
-    s = SparkSession.getActiveSession()
-    s.createDataFrame([(json.dumps(meta, sort_keys=True, default=str),)], "value string").coalesce(1) \
+    spark.createDataFrame([(json.dumps(meta, sort_keys=True, default=str),)], "value string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/metadata")
 
 
-def load_model(path: str, family_name: str | None = None) -> tuple[PipelineModel, dict]:
+def load_model(path: str, family_name: str | None = None) -> tuple[Model, dict]:
     """Load a saved model; missing metadata defaults to cut 0.5, the six inputs and the
     family's input kind."""
-    from pyspark.sql import SparkSession
-
     s = SparkSession.getActiveSession()
-    model = PipelineModel.load(f"{path}/model")
+    saved = s.read.parquet(f"{path}/model").first()
+    body = np.frombuffer(saved.body) if saved.family == "logistic" else ensembles.Trees.from_bytes(bytes(saved.body))
+    model = Model(saved.family, json.loads(saved.params), body)
     try:
         meta = json.loads("\n".join(r.value for r in s.read.text(f"{path}/metadata").collect()))
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         meta = {}
-    fam = FAMILIES.get(meta.get("family") or family_name or "")
+    fam = FAMILIES.get(meta.get("family") or family_name or saved.family)
     meta.setdefault("threshold", spec.DEFAULT_CUT)
     meta.setdefault("features", list(spec.MODEL_FEATURES))
     meta.setdefault("input_data", fam.input_kind if fam else "unscaled")

@@ -30,11 +30,6 @@ RESULT_SCHEMA = ("model string, params string, cv_f2 double, baseline_f2 double,
                  "train_time_seconds double, model_path string")
 
 
-def _folded(spark: SparkSession, folder: str) -> tuple[bundles.Bundle, DataFrame]:
-    b = bundles.bundle(spark, folder)
-    return b, bundles.assign_folds(b.split("train"))
-
-
 def _family_path(spark: SparkSession, folder: str, family: training.Family) -> str:
     b = bundles.bundle(spark, folder)
     key = stages._key(spark, folder, stages.ALL_TABLES, family=family.name, grid=family.grid,
@@ -42,45 +37,60 @@ def _family_path(spark: SparkSession, folder: str, family: training.Family) -> s
     return tables.stage_path(spark, f"model-{family.name}", key)
 
 
-def train_family(spark: SparkSession, folder: str, name: str, parallelism: int | None = None) -> DataFrame:
+def train_family(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Train, tune, evaluate and save one family; returns its one-row result (stored)."""
-    fam = training.FAMILIES[name]
-    path = _family_path(spark, folder, fam)
+    path = _family_path(spark, folder, training.FAMILIES[name])
     if tables._exists(spark, f"{path}/result/_SUCCESS"):
         return spark.read.parquet(f"{path}/result")
-    b, folded = _folded(spark, folder)
-    folded = folded.cache()
-    base = training.cross_validate(fam, folded, [fam.default], parallelism=parallelism)
-    bm = base.agg(F.avg("f2").alias("f2"), F.avg("auc").alias("auc")).first()
-    t0 = time.time()
-    cv = training.cross_validate(fam, folded, fam.grid, parallelism=parallelism)
-    tables.write_table(cv.withColumn("params", F.lit(None).cast("string")), f"{path}/cv")
-    best_i, best_f2 = training.pick_best(spark.read.parquet(f"{path}/cv"))
+    b = bundles.bundle(spark, folder)
+    return train_on(b.split("train"), b.split("test"), name, path)
+
+
+def checked(rows: DataFrame, family: training.Family) -> DataFrame:
+    """The rows, if they have every column that training needs and no label but 0 and 1."""
+    needed = ["ticker", "year", "target", *family.columns]
+    if missing := [c for c in needed if c not in rows.columns]:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+    incomplete = rows.filter(" OR ".join([f"`{c}` IS NULL" for c in family.columns]) + " OR target IS NULL OR target NOT IN (0, 1)")
+    if not incomplete.isEmpty():
+        raise ValueError("rows without a 0/1 target or without an input")
+    return rows
+
+
+def train_on(train: DataFrame, test: DataFrame, name: str, path: str) -> DataFrame:
+    """As ``train_family``, on prepared rows of the caller's own; everything is written under ``path``.
+
+    A run that was stopped goes on from the folds whose scores it finds there.
+    """
+    spark, fam = train.sparkSession, training.FAMILIES[name]
+    candidates, started = [*fam.grid, fam.default], time.time()
+    scores = training.cross_validate(fam, bundles.assign_folds(checked(train, fam)), candidates, f"{path}/scores")
+    cv = tables.write_table(training.fold_metrics(fam, candidates, scores), f"{path}/cv")
+    cv = spark.read.parquet(cv)
+    untuned = cv.where(F.col("candidate") == len(fam.grid)).agg(F.avg("f2").alias("f2"), F.avg("auc").alias("auc")).first()
+    best_i, best_f2 = training.pick_best(cv.where(F.col("candidate") < len(fam.grid)))
     best = fam.grid[best_i]
-    oof = training.oof_scores(fam, best, folded, parallelism=parallelism)
+    oof = scores.where(F.col("candidate") == training.made_by(fam, candidates, best_i))
     tables.write_table(oof.select("ticker", "year", "target", "fold", "score"), f"{path}/oof")
     cut, oof_m = training.tune_cut(spark.read.parquet(f"{path}/oof"))
-    model = training.fit(fam, best, b.split("train"))
-    elapsed = time.time() - t0
-    test = b.split("test")
-    preds = training.score(model, test)
-    sc = preds.select(F.lit(name).alias("model"), F.col("target").alias("label"), "score")
-    m = metrics.confusion(sc, ["model"], cut=cut).join(metrics.roc_auc(sc, ["model"]), "model").first()
+    model = training.fit(fam, best, train)
+    elapsed = time.time() - started
     training.save_model(model, f"{path}/saved", fam, cut, {"params": best})
+    preds = training.score(model, checked(test, fam))
     tables.write_table(prediction_rows(preds, cut), f"{path}/predictions")
-    row = (name, json.dumps(best, default=str), best_f2, float(bm["f2"]),
-           None if bm["auc"] is None else float(bm["auc"]), best_f2 - float(bm["f2"]), cut, oof_m["f2"],
-           float(m["f2"]), float(m["recall"]), float(m["precision"]),
-           None if m["auc"] is None else float(m["auc"]), int(m["tp"]), int(m["fp"]), int(m["fn"]), int(m["tn"]),
-           elapsed, f"{path}/saved")
+    sc = spark.read.parquet(f"{path}/predictions").select(F.lit(name).alias("model"), F.col("actual_target").alias("label"),
+                                                          F.col("score_positive_class").alias("score"))
+    m = metrics.confusion(sc, ["model"], cut=cut).join(metrics.roc_auc(sc, ["model"]), "model").first()
+    row = (name, json.dumps(best, default=str), best_f2, untuned.f2, untuned.auc, best_f2 - untuned.f2, cut, oof_m["f2"],
+           m.f2, m.recall, m.precision, m.auc, m.tp, m.fp, m.fn, m.tn, elapsed, f"{path}/saved")
     tables.write_table(spark.createDataFrame([row], RESULT_SCHEMA), f"{path}/result")
-    folded.unpersist()
     return spark.read.parquet(f"{path}/result")
 
 
 def prediction_rows(scored: DataFrame, cut: float) -> DataFrame:
     """Prediction table of scored test rows at ``cut``."""
-    return scored.select("ticker", "year", "exchange", "is_finance", "ros_next",
+    known = [F.col(c) if c in scored.columns else F.lit(None).alias(c) for c in ("exchange", "is_finance", "ros_next")]
+    return scored.select("ticker", "year", *known,
                          F.col("target").alias("actual_target"),
                          (F.col("score") >= cut).cast("int").alias("predicted_target"),
                          F.col("score").alias("score_positive_class"), F.lit(cut).alias("threshold_used"))
@@ -103,20 +113,14 @@ def train_boosted(spark: SparkSession, folder: str) -> DataFrame:
 
 def cv_baseline(spark: SparkSession, folder: str, families: list[str] | None = None) -> DataFrame:
     """Mean and population spread of per-fold F2 and AUC of each untuned family."""
-    families = list(training.FAMILIES) if families is None else families
-    _, folded = _folded(spark, folder)
-    folded = folded.cache()
+    folded = bundles.assign_folds(bundles.bundle(spark, folder).split("train"))
     parts = []
-    for name in families:
+    for name in list(training.FAMILIES) if families is None else families:
         fam = training.FAMILIES[name]
-        cv = training.cross_validate(fam, folded, [fam.default])
-        parts.append(cv.agg(F.avg("f2").alias("f2_mean"), F.stddev_pop("f2").alias("f2_std"),
-                            F.avg("auc").alias("auc_mean"), F.stddev_pop("auc").alias("auc_std"))
-                     .select(F.lit(name).alias("model"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        scores = training.cross_validate(fam, folded, [fam.default], f"{_family_path(spark, folder, fam)}/untuned-scores")
+        parts.append(training.fold_metrics(fam, [fam.default], scores).withColumn("model", F.lit(name)))
+    return reduce(DataFrame.unionByName, parts).groupBy("model").agg(
+        F.avg("f2").alias("f2_mean"), F.stddev_pop("f2").alias("f2_std"), F.avg("auc").alias("auc_mean"), F.stddev_pop("auc").alias("auc_std"))
 
 
 def grid_search(spark: SparkSession, folder: str, families: list[str] | None = None) -> DataFrame:
@@ -126,7 +130,7 @@ def grid_search(spark: SparkSession, folder: str, families: list[str] | None = N
     for name in families:
         fam = training.FAMILIES[name]
         res = train_family(spark, folder, name).first()
-        cv = spark.read.parquet(f"{_family_path(spark, folder, fam)}/cv")
+        cv = spark.read.parquet(f"{_family_path(spark, folder, fam)}/cv")  # the untuned candidate comes after the grid
         params = spark.createDataFrame([(i, json.dumps(p, default=str)) for i, p in enumerate(fam.grid)],
                                        "candidate int, params string")
         per = cv.groupBy("candidate").agg(F.avg("f2").alias("mean_f2"), F.stddev_pop("f2").alias("std_f2"),

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,23 +29,95 @@ def rows(spark):
 
 
 def test_balanced_and_positive_weights(rows):
-    w = training.with_weights(rows, training.LOGISTIC).groupBy("target").agg(F.first("weight").alias("w"))
-    got = {r.target: r.w for r in w.collect()}
-    assert got[1] == pytest.approx(240 / (2 * 80)) and got[0] == pytest.approx(240 / (2 * 160))
-    w = training.with_weights(rows, training.BOOSTED).groupBy("target").agg(F.first("weight").alias("w"))
-    got = {r.target: r.w for r in w.collect()}
-    assert got[1] == pytest.approx(2.0) and got[0] == pytest.approx(1.0)
+    negatives, positives = (rows.where(F.col("target") == label).count() for label in (0, 1))
+    assert training.class_weights("balanced", positives, negatives) == pytest.approx((240 / (2 * 160), 240 / (2 * 80)))
+    assert training.class_weights("positive", positives, negatives) == pytest.approx((1.0, 2.0))
 
 
-def test_cross_validation_scores_every_candidate_and_fold(rows):
+def scores_of(family, rows, candidates, path, **options):
+    scores = training.cross_validate(family, rows, candidates, str(path), **options)
+    return scores, training.fold_metrics(family, candidates, scores)
+
+
+def test_cross_validation_scores_every_candidate_and_fold(rows, tmp_path):
     cands = [{"C": 1.0, "penalty": "l2"}, {"C": 0.001, "penalty": "l1"}]
-    cv = training.cross_validate(training.LOGISTIC, rows, cands, parallelism=2).collect()
+    cv = scores_of(training.LOGISTIC, rows, cands, tmp_path)[1].collect()
     assert sorted((r.candidate, r.fold) for r in cv) == [(c, f) for c in range(2) for f in range(spec.FOLDS)]
     assert all(0.0 <= r.f2 <= 1.0 for r in cv)
     strong = [r.auc for r in cv if r.candidate == 0]
     assert min(strong) > 0.9
 
 
+SMALL = {
+    "logistic": [{"C": c, "penalty": p} for c in (0.01, 10) for p in ("l1", "l2")],
+    "forest": [training.FOREST.default | {"n_estimators": n, "max_depth": d, "min_samples_split": m, "max_features": f}
+               for n in (4, 8) for d in (2, None) for m in (2, 9) for f in ("sqrt", "log2")],
+    "boosted": [training.BOOSTED.default | {"n_estimators": n, "max_depth": d, "subsample": s, "colsample_bytree": s} for n in (3, 6) for d in (2, 4) for s in (0.8, 1.0)],
+}
+
+
+@pytest.mark.parametrize("name", SMALL)
+def test_fits_in_step_equal_fits_one_by_one(rows, tmp_path, name):
+    family, cands = training.FAMILIES[name], SMALL[name]
+    key = lambda r: (r.candidate, r.fold, r.ticker, r.year)
+    alone = {key(r): r.score for r in scores_of(family, rows, cands, tmp_path / "tasks", k=2)[0].collect()}
+    in_step = {key(r): r.score for r in scores_of(family, rows.repartition(3), cands, tmp_path / "step", k=2, most=0)[0].collect()}
+    assert alone == pytest.approx(in_step, abs=1e-6)
+    # a candidate fitted by itself, without the longer and deeper ones whose trees it shares
+    for i in (0, len(cands) - 3):
+        made = training.made_by(family, cands, i)
+        model = training.fit(family, cands[i], rows.where("fold != 1"))
+        got = {(made, 1, r.ticker, r.year): r.score for r in training.score(model, rows.where("fold = 1")).collect()}
+        if name == "logistic":
+            assert got == pytest.approx({k: alone[k] for k in got}, abs=1e-6)
+        else:  # bins are cut on the rows at hand, so they differ a little
+            assert sum(abs(got[k] - alone[k]) for k in got) / len(got) < 0.1
+
+
+def test_short_and_shallow_forests_are_parts_of_the_long_one(rows):
+    full = training.FOREST.default | {"n_estimators": 12}
+    for change in ({"n_estimators": 5}, {"max_depth": 3}, {"min_samples_split": 20}):
+        part = training.Model("forest", full | change, training.fit(training.FOREST, full, rows).body)
+        own = training.fit(training.FOREST, full | change, rows)
+        x = rows.select(*training.UNSCALED).toPandas().to_numpy(float)
+        assert part.score(x) == pytest.approx(own.score(x), abs=1e-12)
+
+
+def test_a_stopped_search_makes_only_the_missing_folds(rows, tmp_path, monkeypatch):
+    made, fits = [], training._scores_in_tasks
+
+    def some_fail(spark, data, family, wanted, edges, fold):
+        if fold in failing:
+            raise RuntimeError("stopped")
+        made.append(fold)
+        return fits(spark, data, family, wanted, edges, fold)
+
+    monkeypatch.setattr(training, "_scores_in_tasks", some_fail)
+    failing = {2, 4}
+    with pytest.raises(RuntimeError, match="stopped"):
+        training.cross_validate(training.LOGISTIC, rows, SMALL["logistic"], str(tmp_path))
+    first, failing = set(made), set()
+    made.clear()
+    scores = training.cross_validate(training.LOGISTIC, rows, SMALL["logistic"], str(tmp_path))
+    assert first and not first & set(made) and first | set(made) == set(range(spec.FOLDS))
+    assert scores.count() == 240 * len(SMALL["logistic"])
+
+
+def test_logistic_reaches_the_least_loss(rows):
+    model = training.fit(training.LOGISTIC, {"C": 0.5, "penalty": "l1"}, rows)
+    x, y = rows.select(*training.SCALED).toPandas().to_numpy(float), rows.select("target").toPandas()["target"].to_numpy()
+    weight = np.where(y == 1, 1.5, 0.75)
+
+    def loss(b):
+        z = x @ b[:-1] + b[-1]
+        return 0.5 * np.sum(weight * (np.logaddexp(0, z) - y * z)) + np.abs(b[:-1]).sum()
+
+    best = loss(model.body)
+    for j in range(len(model.body)):
+        for change in (-0.01, 0.01):
+            assert loss(model.body + change * np.eye(len(model.body))[j]) > best
+
+
 def test_saved_model_scores_the_same_and_defaults_missing_metadata(spark, rows, tmp_path):
     train, test = rows.where(F.col("fold") != 0), rows.where(F.col("fold") == 0)
     model = training.fit(training.LOGISTIC, {"C": 1.0, "penalty": "l2"}, train)
@@ -58,14 +131,14 @@ def test_saved_model_scores_the_same_and_defaults_missing_metadata(spark, rows,
     assert all(before[k] == pytest.approx(after[k], abs=1e-12) for k in before)
 
     bare = str(tmp_path / "bare")
-    model.write().overwrite().save(f"{bare}/model")
+    spark.read.parquet(f"{path}/model").write.parquet(f"{bare}/model")
     _, meta = training.load_model(bare, "forest")
     assert meta["threshold"] == spec.DEFAULT_CUT
     assert meta["features"] == list(spec.MODEL_FEATURES) and meta["input_data"] == "unscaled"
 
 
-def test_out_of_fold_scores_cover_each_row_once_and_tune_a_cut(rows):
-    oof = training.oof_scores(training.LOGISTIC, {"C": 1.0, "penalty": "l2"}, rows, parallelism=2)
+def test_out_of_fold_scores_cover_each_row_once_and_tune_a_cut(rows, tmp_path):
+    oof = training.cross_validate(training.LOGISTIC, rows, [{"C": 1.0, "penalty": "l2"}], str(tmp_path))
     assert oof.count() == 240 == oof.select("ticker", "year").distinct().count()
     cut, m = training.tune_cut(oof)
     assert cut in spec.TUNING_CUTS and m["f2"] > 0.8
