@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +73,17 @@ class FittedTransform:
         """Unscaled inputs plus ``<feature>_scaled`` columns."""
         return self.unscaled(df).withColumns(self.scaled_columns())
 
+    def inputs(self, x: np.ndarray) -> np.ndarray:
+        """The standardized inputs of raw feature rows, in the order of ``features``; a missing value counts as the mean."""
+        out = np.array(x, float)
+        for i, c in enumerate(self.features):
+            if c in self.clip:
+                out[:, i] = np.clip(out[:, i], *self.clip[c])
+            if self.log.get(c):
+                out[:, i] = np.log1p(out[:, i])
+            out[:, i] = (out[:, i] - self.mean[c]) / self.scale[c]
+        return np.nan_to_num(out)
+
     def restore(self, df: DataFrame) -> DataFrame:
         """Undo the log (expm1) where it was applied; winsorizing stays."""
         return df.withColumns({c: F.expm1(F.col(c)) for c, on in self.log.items() if on})
@@ -109,3 +121,39 @@ def fit(train: DataFrame, winsor: list[str] | None = None, quantiles: tuple[floa
     ft.scale = {c: (float(mom[f"s_{c}"]) if mom[f"s_{c}"] else 1.0) for c in features}
     ft.scale = {c: (s if s != 0 else 1.0) for c, s in ft.scale.items()}
     return ft
+
+
+def fit_by_year(rows: DataFrame, years: list[int]) -> dict[int, FittedTransform]:
+    """For each of the years, the transforms fitted on the rows of all years before it.
+
+    Every row counts for each later year, so two grouped jobs fit all years together.
+    """
+    later = F.explode(F.filter(F.array(*map(F.lit, years)), lambda y: y > F.col("year"))).alias("before")
+    known = rows.select(later, *[F.col(c).cast("double").alias(c) for c in spec.MODEL_FEATURES])
+    long = known.unpivot(["before"], spec.WINSOR_FEATURES, "feature", "value")
+    found = {y: FittedTransform() for y in years}
+    for r in ranks.quantiles(long, ["before", "feature"], "value", dict(zip(("lo", "hi"), spec.WINSOR_QUANTILES, strict=True))).collect():
+        found[r["before"]].clip[r["feature"]] = (float(r["lo"]), float(r["hi"]))
+    clipped = winsorized_by_year(known, found, "before")
+    moments = []
+    for c in spec.MODEL_FEATURES:
+        moments += [F.count_if(F.col(c) < 0).alias(f"n_{c}"), F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
+        if c in spec.LOG_CANDIDATES:
+            moments += [F.avg(F.log1p(c)).alias(f"lm_{c}"), F.stddev_pop(F.log1p(c)).alias(f"ls_{c}")]
+    for r in clipped.groupBy("before").agg(*moments).collect():
+        ft = found[r["before"]]
+        ft.negatives = {c: int(r[f"n_{c}"]) for c in ft.features}
+        ft.log = {c: ft.negatives[c] == 0 for c in spec.LOG_CANDIDATES}
+        prefix = {c: "l" if ft.log.get(c) else "" for c in ft.features}
+        ft.mean = {c: float(r[f"{prefix[c]}m_{c}"]) for c in ft.features}
+        ft.scale = {c: float(r[f"{prefix[c]}s_{c}"]) or 1.0 for c in ft.features}
+    return found
+
+
+def winsorized_by_year(rows: DataFrame, fitted: dict[int, FittedTransform], year: str = "year") -> DataFrame:
+    """Clip each row to the bounds fitted for its year."""
+    def bound(feature: str, side: int):
+        return F.create_map(*[F.lit(x) for y, ft in fitted.items() for x in (y, ft.clip[feature][side])])[F.col(year)]
+
+    features = set.intersection(*(set(ft.clip) for ft in fitted.values())) if fitted else set()
+    return rows.withColumns({c: F.when(F.col(c).isNotNull(), F.least(F.greatest(F.col(c), bound(c, 0)), bound(c, 1))) for c in features})

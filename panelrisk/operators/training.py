@@ -253,6 +253,9 @@ def fit(family: Family, params: dict, train: DataFrame) -> Model:
     """Fit one candidate on all rows, in a task of its own if they fit there."""
     rows = packed(train, family.columns)
     edges = bin_edges(train, family.columns) if family.name != "logistic" else []
+    if isinstance(rows, InOneTask):
+        data = train.sparkSession.sparkContext.broadcast(rows)
+        return train.sparkSession.sparkContext.parallelize([params], 1).map(lambda p: learn(family, [p], data.value, edges)[0]).first()
     model, = learn(family, [params], rows, edges)
     rows.release()
     return model

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk import spec
+from panelrisk.functions import ratios
 from panelrisk.functions import stats as sf
 from panelrisk.operators import cleaning, prep, profile, ranks, stats
 from panelrisk.plans import stages
@@ -54,8 +55,18 @@ def latest_split(sup: DataFrame) -> tuple[int, int]:
 
 
 def build_bundle(sup: DataFrame, train_cutoff: int = spec.TRAIN_CUTOFF, test_year: int = spec.TEST_YEAR,
-                 excluded_rows: int = 0, exclude_finance: bool = True) -> Bundle:
-    """Split, validate, fit on train and transform both splits (lazy data, fitted params)."""
+                 excluded_rows: int = 0, exclude_finance: bool = True, label_by_current: bool = False) -> Bundle:
+    """Split, validate, fit on train and transform both splits (lazy data, fitted params).
+
+    A repeated ticker-year is an error. So is an input without ``target``, unless
+    ``label_by_current`` asks for labels by the year's own return on sales.
+    """
+    if spec.LABEL not in sup.columns:
+        if not label_by_current:
+            raise ValueError("the input has no target; label_by_current labels it by its current return on sales")
+        sup = sup.withColumn(spec.LABEL, ratios.low_return_label(F.col("ros")))
+    if twice := sup.groupBy("ticker", "year").count().where("count > 1").select("ticker", "year").limit(5).collect():
+        raise ValueError(f"repeated ticker-years: {', '.join(f'{r.ticker} {r.year}' for r in twice)}")
     frame = prep.model_frame(sup)
     split = prep.time_split(frame, train_cutoff, test_year)
     sizes = {r["split"]: (int(r["rows"]), int(r["pos"])) for r in
@@ -86,19 +97,15 @@ def build_bundle(sup: DataFrame, train_cutoff: int = spec.TRAIN_CUTOFF, test_yea
     return Bundle(data, ft, manifest)
 
 
-def bundle(spark: SparkSession, folder: str, train_cutoff: int | None = None, test_year: int | None = None,
-           exclude_finance: bool = True) -> Bundle:
-    """The stored bundle for these inputs and settings, built once.
+def latest_bundle(spark: SparkSession, folder: str) -> Bundle:
+    """The bundle that tests on the last labelled year and trains on all before it."""
+    return bundle(spark, folder, *latest_split(stages.supervised(spark, folder, True)))
 
-    Without a test year the last labelled year is taken, and without a train cutoff
-    the year before the test year.
-    """
+
+def bundle(spark: SparkSession, folder: str, train_cutoff: int = spec.TRAIN_CUTOFF, test_year: int = spec.TEST_YEAR,
+           exclude_finance: bool = True) -> Bundle:
+    """The stored bundle for these inputs and settings, built once."""
     sup = stages.supervised(spark, folder, exclude_finance)
-    if train_cutoff is None or test_year is None:
-        last_cutoff, last_year = latest_split(sup)
-        if train_cutoff is None:
-            train_cutoff = last_cutoff if test_year is None else test_year - 1
-        test_year = last_year if test_year is None else test_year
     key = stages._key(spark, folder, stages.ALL_TABLES, train_cutoff=train_cutoff, test_year=test_year,
                       exclude_finance=exclude_finance)
     path = tables.stage_path(spark, "bundle", key)
@@ -121,12 +128,12 @@ def bundle(spark: SparkSession, folder: str, train_cutoff: int | None = None, te
 
 def model_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Train and test rows with unscaled and standardized inputs (last labelled year as test)."""
-    return bundle(spark, folder).data
+    return latest_bundle(spark, folder).data
 
 
 def transform_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Parameters fitted on train: clip bounds, log plan, negatives, mean and scale."""
-    b = bundle(spark, folder)
+    b = latest_bundle(spark, folder)
     ft = b.transform
     rows = [(c, *(ft.clip.get(c, (None, None))), bool(ft.log.get(c, False)), int(ft.negatives.get(c, 0)),
              float(ft.mean[c]), float(ft.scale[c])) for c in spec.MODEL_FEATURES]
@@ -143,7 +150,7 @@ def _raw_split(spark: SparkSession, folder: str, b: Bundle) -> DataFrame:
 def transform_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per split and feature (ros, tat, cr): rows outside the clip bounds, log applied,
     negatives before the log, skew before and after preparation."""
-    b = bundle(spark, folder)
+    b = latest_bundle(spark, folder)
     ft = b.transform
     raw = _raw_split(spark, folder, b)
     wins = ft.winsorized(raw)
@@ -171,13 +178,13 @@ def transform_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_describe(spark: SparkSession, folder: str) -> DataFrame:
     """Descriptive statistics of the six unscaled inputs per split."""
-    lf = stats.long_features(bundle(spark, folder).data, ["split"], UNSCALED)
+    lf = stats.long_features(latest_bundle(spark, folder).data, ["split"], UNSCALED)
     return profile.describe(lf, ["split", "feature"], kurtosis=False)
 
 
 def split_year_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, positives and positive rate per split and year."""
-    d = bundle(spark, folder).data
+    d = latest_bundle(spark, folder).data
     return d.groupBy("split", "year").agg(F.count("*").alias("rows"),
                                           F.count_if(F.col("target") == 1).alias("positives")).withColumn(
         "positive_rate", F.col("positives") / F.col("rows"))
@@ -185,7 +192,7 @@ def split_year_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_audit(spark: SparkSession, folder: str) -> DataFrame:
     """One-row audit of shared firms and keys, temporal leakage and finance rows."""
-    d = bundle(spark, folder).data
+    d = latest_bundle(spark, folder).data
     train = d.where(F.col("split") == "train")
     test = d.where(F.col("split") == "test")
     firms = d.groupBy("ticker").agg(F.bool_or(F.col("split") == "train").alias("tr"),
@@ -212,11 +219,16 @@ def split_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("shared_keys") > 0, "warn").otherwise("ok").alias("verdict"))
 
 
-def finance_overlap_by_split(spark: SparkSession, folder: str, train_cutoff: int = spec.TRAIN_CUTOFF,
-                             test_year: int = spec.TEST_YEAR) -> DataFrame:
-    """Finance-sector rows and firms per split, in either split and in both."""
-    feat = stages.featured(spark, folder).where(F.col("target").isNotNull() & F.col("is_finance"))
-    tagged = prep.time_split(feat, train_cutoff, test_year)
+def finance_overlap_by_split(spark: SparkSession, folder: str, train_cutoff: int | None = None,
+                             test_year: int | None = None) -> DataFrame:
+    """Finance-sector rows and firms per split, in either split and in both.
+
+    The test year is the last labelled one and the train cutoff the year before, unless given.
+    """
+    labelled = stages.supervised(spark, folder)
+    last = labelled.agg(F.max("year")).first()[0] or spec.TEST_YEAR
+    test_year = last if test_year is None else test_year
+    tagged = prep.time_split(labelled.where("is_finance"), last - 1 if train_cutoff is None else train_cutoff, test_year)
     per = tagged.groupBy("ticker").agg(F.count_if(F.col("split") == "train").alias("tr"),
                                        F.count_if(F.col("split") == "test").alias("te"))
     row = per.agg(F.sum("tr").alias("train_rows"), F.sum("te").alias("test_rows"),
@@ -237,7 +249,7 @@ def finance_overlap_by_split(spark: SparkSession, folder: str, train_cutoff: int
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced weights n / (2 n_class) per class and the boosting positive weight."""
-    train = bundle(spark, folder).split("train")
+    train = latest_bundle(spark, folder).split("train")
     c = train.groupBy("target").agg(F.count("*").alias("rows"))
     tot = c.agg(F.sum("rows").alias("n"), F.sum(F.when(F.col("target") == 1, F.col("rows"))).alias("pos"),
                 F.sum(F.when(F.col("target") == 0, F.col("rows"))).alias("neg"))
@@ -271,12 +283,12 @@ def assign_folds(train: DataFrame, k: int = spec.FOLDS, seed: int = spec.SEED, l
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Five shuffled folds of the training rows, stratified by class, seed 42."""
-    return assign_folds(bundle(spark, folder).split("train")).select("ticker", "year", "target", "fold")
+    return assign_folds(latest_bundle(spark, folder).split("train")).select("ticker", "year", "target", "fold")
 
 
 def transform_distributions(spark: SparkSession, folder: str) -> DataFrame:
     """40-bin densities and skew of ros, tat and cr per split, before and after preparation."""
-    b = bundle(spark, folder)
+    b = latest_bundle(spark, folder)
     raw = _raw_split(spark, folder, b)
     after = b.transform.unscaled(raw)
     feats = ["ros", "tat", "cr"]

@@ -32,7 +32,7 @@ def restore_inputs(b: bundles.Bundle) -> DataFrame:
 
 def restore_altman_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Unscaled test inputs with the log undone on cr and tat."""
-    return restore_inputs(bundles.bundle(spark, folder)).select("ticker", "year", "cr", "ros", "ds", "tat")
+    return restore_inputs(bundles.latest_bundle(spark, folder)).select("ticker", "year", "cr", "ros", "ds", "tat")
 
 
 def score_altman(restored: DataFrame, cut: float = spec.DEFAULT_CUT) -> DataFrame:
@@ -51,7 +51,7 @@ def score_altman(restored: DataFrame, cut: float = spec.DEFAULT_CUT) -> DataFram
 
 def altman_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Altman Z proxy and risk probability of every test firm-year."""
-    return score_altman(restore_inputs(bundles.bundle(spark, folder)))
+    return score_altman(restore_inputs(bundles.latest_bundle(spark, folder)))
 
 
 def altman_scored(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +105,7 @@ def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def prediction_table(spark: SparkSession, folder: str) -> DataFrame:
     """Per test row: firm metadata with the Altman prediction, score and cut."""
-    b = bundles.bundle(spark, folder)
+    b = bundles.latest_bundle(spark, folder)
     meta = b.split("test").select("ticker", "year", "exchange", "is_finance", "ros_next")
     s = score_altman(restore_inputs(b))
     return meta.join(s, ["ticker", "year"]).select(

@@ -97,24 +97,14 @@ def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.sort_array(F.collect_set("year")).alias("years"))
     missing = all_missing_firms(spark, folder).rollup("exchange").agg(
         F.grouping("exchange").alias("g"), F.count("*").alias("all_missing"))
-    keys = ["exchange", "g"]
-    out = (raw.join(panel, [raw.exchange.eqNullSafe(panel.exchange), raw.g == panel.g], "full")
-           .select(F.coalesce(raw.exchange, panel.exchange).alias("exchange"),
-                   F.coalesce(raw.g, panel.g).alias("g"), "raw_rows", "raw_tickers",
-                   "panel_rows", "panel_tickers", "years"))
-    out = out.join(missing, [out.exchange.eqNullSafe(missing.exchange), out.g == missing.g], "left").select(
-        out.exchange, out.g, "raw_rows", "raw_tickers", "panel_rows", "panel_tickers", "years",
-        "all_missing")
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        F.when(F.col("g") == 0, F.col("exchange")).alias("exchange"),
-        F.coalesce("raw_rows", zero).alias("raw_rows"),
-        F.coalesce("raw_tickers", zero).alias("raw_tickers"),
-        F.coalesce("panel_rows", zero).alias("panel_rows"),
-        F.coalesce("panel_tickers", zero).alias("panel_tickers"),
-        F.coalesce("years", F.array().cast("array<int>")).alias("years"),
-        F.coalesce("all_missing", zero).alias("all_missing"),
-    )
+    # every exchange and the total have a row, with or without firms
+    out = spark.createDataFrame([*((e, 0) for e in spec.EXCHANGES), (None, 1)], "exchange string, g int")
+    for part in (raw, panel, missing):
+        part = part.withColumnsRenamed({"exchange": "_e", "g": "_g"})
+        out = out.join(part, F.col("exchange").eqNullSafe(F.col("_e")) & (F.col("g") == F.col("_g")), "left").drop("_e", "_g")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return out.select("exchange", *map(count, ["raw_rows", "raw_tickers", "panel_rows", "panel_tickers"]),
+                      F.coalesce("years", F.array().cast("array<int>")).alias("years"), count("all_missing"))
 
 
 def indicator_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,12 +164,12 @@ def export_restatements(spark: SparkSession, folder: str) -> DataFrame:
 PANEL_CELL = ["ticker", "exchange", "year", "indicator"]
 
 
-def _panel_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Non-blank cells of the core indicators, stored copies once, with the panel's order of choice."""
+def panel_cells(spark: SparkSession, folder: str, indicators: dict[str, str] = spec.CORE_INDICATORS) -> DataFrame:
+    """Non-blank cells of some indicators (caption to name), stored copies once, with the panel's order of choice."""
     stages.check_year_columns(spark, folder)
-    column = F.create_map(*[F.lit(x) for pair in spec.CORE_INDICATORS.items() for x in pair])
+    column = F.create_map(*[F.lit(x) for pair in indicators.items() for x in pair])
     return (stages.value_cells(spark, folder)
-            .where(F.col("indicator").isin(list(spec.CORE_INDICATORS)) & ~text.is_blank(F.col("value")))
+            .where(F.col("indicator").isin(list(indicators)) & ~text.is_blank(F.col("value")))
             .dropDuplicates(["file_id", "row_idx", "col_idx"])
             .withColumns({"indicator": column[F.col("indicator")], "year": F.col("year").cast("int"),
                           "order": F.struct("recency", "col_idx", "row_idx")}))
@@ -191,7 +181,7 @@ def panel_lineage(spark: SparkSession, folder: str) -> DataFrame:
     A value that is junk in the chosen cell is null here and in the panel.
     """
     chosen = F.min_by(F.struct("value", "file_id", "row_idx", "col_idx", "scope"), "order").alias("cell")
-    picked = _panel_cells(spark, folder).groupBy(*PANEL_CELL).agg(chosen, F.count("*").alias("candidates"))
+    picked = panel_cells(spark, folder).groupBy(*PANEL_CELL).agg(chosen, F.count("*").alias("candidates"))
     return picked.select(*PANEL_CELL, text.parse_decimal(F.col("cell.value")).alias("value"),
                          F.col("cell.value").alias("raw_value"), "cell.file_id", "cell.row_idx", "cell.col_idx",
                          "cell.scope", "candidates")
@@ -208,7 +198,7 @@ def restated_panel_diff(spark: SparkSession, folder: str) -> DataFrame:
         "file_id", "file_name", F.count("*").over(name).alias("uploads"),
         F.row_number().over(name.orderBy(F.col("uploaded_at").asc_nulls_first(), "file_id")).alias("nth"))
     again = checked_broadcast(uploads.where("nth > 1").select("file_id", "file_name"))
-    best = (_panel_cells(spark, folder).join(again, "file_id", "left").groupBy(*PANEL_CELL, "file_name")
+    best = (panel_cells(spark, folder).join(again, "file_id", "left").groupBy(*PANEL_CELL, "file_name")
             .agg(F.min("order").alias("order"), F.min_by("value", "order").alias("value"))
             .withColumn("value", text.parse_decimal(F.col("value"))))
     choice = Window.partitionBy(*PANEL_CELL).orderBy("order")

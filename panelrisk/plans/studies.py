@@ -104,17 +104,16 @@ def exchange_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Label mix per exchange: counts (absent cells as zero) and within-exchange shares."""
+    """Label mix per exchange: counts and within-exchange shares, zero where there are no rows."""
     c = stats.exchange_cohort(_cohort(spark, folder))
     counts = c.groupBy("exchange", spec.LABEL).agg(F.count("*").alias("rows"))
-    grid = (c.select("exchange").distinct()
-            .withColumn(spec.LABEL, F.explode(F.array(F.lit(0), F.lit(1)))))
+    grid = spark.createDataFrame([(e, label) for e in spec.EXCHANGES for label in (0, 1)], f"exchange string, {spec.LABEL} int")
     j = grid.join(counts, ["exchange", spec.LABEL], "left").withColumn(
         "rows", F.coalesce("rows", F.lit(0)).cast("bigint"))
     tot = j.groupBy("exchange").agg(F.sum("rows").alias("_t"))
     return j.join(tot, "exchange").select(
         "exchange", F.col(spec.LABEL).cast("int").alias(spec.LABEL), "rows",
-        sf.safe_ratio(F.col("rows"), F.col("_t"), None).alias("share"))
+        sf.safe_ratio(F.col("rows"), F.col("_t")).alias("share"))
 
 
 def feature_missing_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ RESULT_SCHEMA = ("model string, params string, cv_f2 double, baseline_f2 double,
 
 
 def _family_path(spark: SparkSession, folder: str, family: training.Family) -> str:
-    b = bundles.bundle(spark, folder)
+    b = bundles.latest_bundle(spark, folder)
     key = stages._key(spark, folder, stages.ALL_TABLES, family=family.name, grid=family.grid,
                       split=[b.manifest["train_cutoff_year"], b.manifest["test_year"]])
     return tables.stage_path(spark, f"model-{family.name}", key)
@@ -42,7 +42,7 @@ def train_family(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = _family_path(spark, folder, training.FAMILIES[name])
     if tables._exists(spark, f"{path}/result/_SUCCESS"):
         return spark.read.parquet(f"{path}/result")
-    b = bundles.bundle(spark, folder)
+    b = bundles.latest_bundle(spark, folder)
     return train_on(b.split("train"), b.split("test"), name, path)
 
 
@@ -113,7 +113,7 @@ def train_boosted(spark: SparkSession, folder: str) -> DataFrame:
 
 def cv_baseline(spark: SparkSession, folder: str, families: list[str] | None = None) -> DataFrame:
     """Mean and population spread of per-fold F2 and AUC of each untuned family."""
-    folded = bundles.assign_folds(bundles.bundle(spark, folder).split("train"))
+    folded = bundles.assign_folds(bundles.latest_bundle(spark, folder).split("train"))
     parts = []
     for name in list(training.FAMILIES) if families is None else families:
         fam = training.FAMILIES[name]
@@ -217,7 +217,7 @@ def saved_model(spark: SparkSession, folder: str, name: str) -> str:
     if tables._exists(spark, f"{path}/result/_SUCCESS"):
         return f"{path}/saved"
     if not tables._exists(spark, f"{path}/untuned/metadata/_SUCCESS"):
-        model = training.fit(fam, fam.default, bundles.bundle(spark, folder).split("train"))
+        model = training.fit(fam, fam.default, bundles.latest_bundle(spark, folder).split("train"))
         training.save_model(model, f"{path}/untuned", fam, spec.DEFAULT_CUT, {"params": fam.default})
     return f"{path}/untuned"
 
@@ -244,7 +244,7 @@ def score_saved(test: DataFrame, families: list[str], locate: Callable[[str], st
 def _evaluated(spark: SparkSession, folder: str, families: list[str] | None) -> tuple[DataFrame, dict[str, str]]:
     """Scores of the saved models and of the rule baseline."""
     families = list(training.FAMILIES) if families is None else families
-    parts, errors = score_saved(bundles.bundle(spark, folder).split("test"), families, lambda name: saved_model(spark, folder, name))
+    parts, errors = score_saved(bundles.latest_bundle(spark, folder).split("test"), families, lambda name: saved_model(spark, folder, name))
     baseline = evaluation.altman_scored(spark, folder).withColumn("cut", F.lit(spec.DEFAULT_CUT))
     return reduce(DataFrame.unionByName, parts, baseline), errors
 
@@ -295,7 +295,7 @@ def score_rows(spark: SparkSession, folder: str, family: str = "logistic") -> Da
     """Test rows scored by a saved model: ticker, year, label and score."""
     res = train_family(spark, folder, family).first()
     model, meta = training.load_model(res["model_path"], family)
-    test = bundles.bundle(spark, folder).split("test")
+    test = bundles.latest_bundle(spark, folder).split("test")
     return training.score(model, test).select("ticker", "year", "target", "score",
                                               F.lit(float(meta["threshold"])).alias("threshold"))
 
@@ -305,7 +305,7 @@ def persist_model(spark: SparkSession, folder: str, family: str = "logistic") ->
     reproduces the saved predictions on every test row."""
     res = train_family(spark, folder, family).first()
     model, meta = training.load_model(res["model_path"], family)
-    test = bundles.bundle(spark, folder).split("test")
+    test = bundles.latest_bundle(spark, folder).split("test")
     again = training.score(model, test).select("ticker", "year", "score")
     saved = spark.read.parquet(f"{_family_path(spark, folder, training.FAMILIES[family])}/predictions")
     cmp = saved.join(again, ["ticker", "year"], "full").agg(

@@ -8,7 +8,7 @@ from panelrisk.plans.sql import available, reference_sql
 from comparison import compare, duckdb_frame
 
 MODULES = ["panelrisk.plans.statements", "panelrisk.plans.featured", "panelrisk.plans.studies",
-           "panelrisk.plans.bundle", "panelrisk.plans.evaluation"]
+           "panelrisk.plans.bundle", "panelrisk.plans.evaluation", "panelrisk.plans.histories"]
 TABLES = ["sheet_cells", "export_files", "finance_tickers"]
 
 
