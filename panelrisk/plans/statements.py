@@ -15,6 +15,7 @@ from panelrisk.operators import ingest
 from panelrisk.operators.joins import checked_broadcast
 from panelrisk.plans import stages
 from panelrisk.sources import tables
+from panelrisk.sources.workbooks import read_exports, with_file_ids
 
 PANEL_COLUMNS = ["ticker", "exchange", "year", *spec.CORE_COLUMNS]
 
@@ -35,6 +36,19 @@ def statement_panel(spark: SparkSession, folder: str, out_dir: str | None = None
     return panel.select(*PANEL_COLUMNS)
 
 
+def panel_from_workbooks(spark: SparkSession, workbooks: str, uploads: DataFrame) -> DataFrame:
+    """The firm-year panel of a folder of workbooks or CSV exports, one per upload.
+
+    ``uploads`` is the register of exports with a column ``workbook``, the path of each one's
+    file. The cells are stored once as a table, from which every other job here can run too.
+    """
+    folder = _fresh_root(spark, "workbooks")
+    cells = read_exports(spark, workbooks)
+    tables.write_table(with_file_ids(cells, uploads), tables.table_path(folder, "sheet_cells"))
+    tables.write_table(uploads.drop("workbook"), tables.table_path(folder, "export_files"))
+    return statement_panel(spark, folder)
+
+
 def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
     """Exports for which no header row was found."""
     return ingest.files_without_header(stages.cells(spark, folder), stages.export_files(spark, folder))
