@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelrisk.llm.store import read
+from panelrisk.llm.store import others_aside, read
 from panelrisk.llm.words import hashes, utf8, windows
 
 FEWEST_WORDS = 50
@@ -113,7 +113,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_clean(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their bad lines removed and ``n_chars`` brought up to date."""
-    kept = clean_lines(docs).filter("kept")
+    rows, own = others_aside(docs)
+    kept = clean_lines(rows).filter("kept")
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+    return kept.select(own)

@@ -14,13 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.llm.store import read, stored
+from panelrisk.llm.store import others_aside, read, stored
 from panelrisk.llm.words import hashes, mixed, utf8
 from panelrisk.operators.joins import checked_broadcast
 
 MASKS = ((0, 1, 2, 3, 4, 5, 6, 7), (0, 1, 3, 4, 6, 8, 9, 11), (0, 2, 3, 5, 7, 8, 10, 11))
 SPAN = 12
+SHORTEST = 3
+"""Items of fewer words are left out; those under ``SPAN`` words are found as exact copies."""
 FEWEST_WORDS = 12  # in an overlap that counts
+COVERED = 0.85  # of an item's words; an overlap with so many counts whatever its length
 MISMATCH = -3  # a word that differs weighs as much as three that agree
 MARGIN = 48
 FILTER_BITS = 24
@@ -28,38 +31,46 @@ FACTORS = mixed(np.arange(1, SPAN + 1, dtype=np.uint64))
 SEGMENTS = "row_key long, segment long, words array<long>, seeds array<struct<at:int,seed:long>>"
 
 
-def seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
-    """The seed of every window of ``SPAN`` words under a mask."""
-    n = max(0, len(words) - SPAN + 1)
-    total = np.zeros(n, np.uint64)
+def seeds(words: np.ndarray, mask: tuple[int, ...], span: int = SPAN) -> np.ndarray:
+    """The seed of every window of ``span`` words under a mask."""
+    n = max(0, len(words) - span + 1)
+    total = np.full(n, span, np.uint64)
     for at in mask:
         total += words[at:at + n] * FACTORS[at]
     return mixed(total)
 
 
+def kinds(lengths: list[int]) -> list[tuple[tuple[int, ...], int]]:
+    """Masks and their spans: the spaced ones, and one over all words for each of the short lengths."""
+    return [(mask, SPAN) for mask in MASKS] + [(tuple(range(n)), n) for n in lengths]
+
+
 def word_hashes(raw: bytes) -> np.ndarray:
     return hashes(raw.lower().split())
 
 
 def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> int:
-    """Words that agree in the best stretch when word ``i`` of the item faces word ``i + shift``."""
+    """Words that agree when word ``i`` of the item faces word ``i + shift``: in the best stretch, or
+    in all if most of the item agrees; 0 if neither is enough to count."""
     start, end = max(0, shift), min(len(document), len(item) + shift)
     same = document[start:end] == item[start - shift:end - shift]
     total = np.concatenate([[0], np.cumsum(np.where(same, 1, MISMATCH))])
     gain = total - np.minimum.accumulate(total)
     last = int(gain.argmax())
     first = int(total[:last + 1].argmin())
-    return int(same[first:last].sum())
+    best, every = int(same[first:last].sum()), int(same.sum())
+    return every if every >= COVERED * len(item) else best if best >= FEWEST_WORDS else 0
 
 
 def item_seeds(items: DataFrame) -> DataFrame:
-    """``item_id``, its ``words`` and its ``seeds``; items under ``SPAN`` words have none."""
+    """``item_id``, its ``words`` and its ``seeds``; an item under ``SPAN`` words has one, of its whole length."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for key, raw in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
                 words = word_hashes(raw)
-                found = [{"at": i, "seed": s} for m in MASKS for i, s in enumerate(seeds(words, m).view(np.int64).tolist())]
+                own = kinds([]) if len(words) >= SPAN else kinds([len(words)] if len(words) >= SHORTEST else [])
+                found = [{"at": i, "seed": s} for kind in own for i, s in enumerate(seeds(words, *kind).view(np.int64).tolist())]
                 rows.append({"item_id": key, "item_words": words.view(np.int64).tolist(), "item_seeds": found})
             seed = pa.list_(pa.struct([("at", pa.int32()), ("seed", pa.int64())]))
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("item_id", batch.column(0).type), ("item_words", pa.list_(pa.int64())), ("item_seeds", seed)]))
@@ -79,8 +90,9 @@ def seed_filter(seeds_of_items: DataFrame) -> np.ndarray:
     return table
 
 
-def hit_segments(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """Stretches of documents around windows whose seed may be a benchmark item's."""
+def hit_segments(docs: DataFrame, table: np.ndarray, lengths: list[int]) -> DataFrame:
+    """Stretches of documents around windows whose seed may be a benchmark item's; ``lengths`` are
+    those of the items under ``SPAN`` words."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +103,7 @@ def hit_segments(docs: DataFrame, table: np.ndarray) -> DataFrame:
             rows = []
             for key, raw in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
                 words = word_hashes(raw)
-                found = [(s := seeds(words, m), np.flatnonzero(bits[s >> np.uint64(64 - FILTER_BITS)])) for m in MASKS]
+                found = [(s := seeds(words, *kind), np.flatnonzero(bits[s >> np.uint64(64 - FILTER_BITS)])) for kind in kinds(lengths)]
                 at = np.concatenate([i for _, i in found])
                 if not len(at):
                     continue
@@ -115,12 +127,14 @@ def row_key():
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``row_key, item_id, n_words``: the longest overlap of each document with each item it holds a passage of.
 
-    An overlap has at least ``FEWEST_WORDS`` equal words. Null and empty texts have none,
-    nor have items shorter than a seed's window.
+    An overlap has at least ``FEWEST_WORDS`` equal words, or most words of the item. Items under
+    ``SPAN`` words are found as exact copies, those under ``SHORTEST`` not at all. Null and empty
+    texts have no overlap.
     """
     known = stored(item_seeds(items), "benchmark-seeds")
     by_seed = known.select("item_id", F.inline("item_seeds").alias("item_at", "seed"))
-    segments = stored(hit_segments(docs, seed_filter(by_seed)), "seed-hits")
+    short = known.select(F.size("item_words").alias("n")).distinct().filter(F.col("n").between(SHORTEST, SPAN - 1))
+    segments = stored(hit_segments(docs, seed_filter(by_seed), sorted(r.n for r in short.collect())), "seed-hits")
     hits = segments.select("row_key", "segment", F.inline("seeds").alias("at", "seed"))
     facing = (hits.join(checked_broadcast(by_seed), "seed")
               .select("row_key", "segment", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
@@ -134,7 +148,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     kind = items.schema["item_id"].dataType.simpleString()
     checked = pairs.select("row_key", "item_id", "words", "item_words", "shift").mapInArrow(verify, f"row_key long, item_id {kind}, n_words int")
-    return checked.filter(F.col("n_words") >= FEWEST_WORDS).groupBy("row_key", "item_id").agg(F.max("n_words").alias("n_words"))
+    return checked.filter("n_words > 0").groupBy("row_key", "item_id").agg(F.max("n_words").alias("n_words"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,5 +160,6 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold a passage of an item."""
-    leaks = find_leaks(docs, items).select("row_key").distinct()
-    return docs.withColumn("row_key", row_key()).join(leaks, "row_key", "left_anti").select(docs.columns)
+    rows, own = others_aside(docs)
+    leaks = find_leaks(rows, items).select("row_key").distinct()
+    return rows.withColumn("row_key", row_key()).join(leaks, "row_key", "left_anti").select(own)

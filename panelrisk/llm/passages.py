@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.llm.store import read, stored
+from panelrisk.llm.store import others_aside, read, stored
 
 LONG_LINE = 150  # characters, about 25 words
 FEWEST_CHARACTERS = 60  # of several lines together
@@ -41,7 +41,9 @@ def chunks(text: Column) -> Column:
 
 
 def _counts(chunk: Column) -> Column:
-    return (F.length(chunk) >= LONG_LINE) | ((F.length(chunk) >= FEWEST_CHARACTERS) & F.contains(chunk, F.lit(GOES_ON)))
+    """A long line, or enough characters on several lines that aren't blank."""
+    several = F.contains(chunk, F.lit(GOES_ON)) & F.replace(chunk, F.lit(GOES_ON), F.lit("\n")).rlike(r"\S[^\n]*\n\s*\S")
+    return (F.length(chunk) >= LONG_LINE) | ((F.length(chunk) >= FEWEST_CHARACTERS) & several)
 
 
 def _row_key() -> Column:
@@ -126,7 +128,8 @@ def with_own_passages(docs: DataFrame) -> DataFrame:
 
     A document that consisted of shared passages alone goes.
     """
-    cleaned = remove_shared(docs).filter("n_removed = 0 OR trim(text) <> ''")
+    rows, own = others_aside(docs)
+    cleaned = remove_shared(rows).filter("n_removed = 0 OR trim(text) <> ''")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    return cleaned.select(own)

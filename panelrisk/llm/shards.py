@@ -20,12 +20,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelrisk.llm.store import fresh_path, read, stored
+from panelrisk.llm.store import file_system, fresh_path, read, stored
 from panelrisk.llm.tokens import default_vocabulary, encoder
 from panelrisk.llm.words import strings
 
@@ -123,7 +122,7 @@ def write_shards(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     folder = fresh_path(docs.sparkSession, "token-shards")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = file_system(folder)
         encode, writer = encoder(vocabulary).encode, None
         end = struct.pack("<I", end_id)
         path = f"{base}/{uuid.uuid4().hex}.ids"
@@ -154,7 +153,7 @@ def map_shards(shards: DataFrame, root: str, columns: Callable, schema: str) ->
         from pyspark.sql.pandas.types import to_arrow_schema
 
         arrow = to_arrow_schema(fields)
-        store, _ = fs.FileSystem.from_uri(root)
+        store, _ = file_system(root)
         for batch in batches:
             for shard in batch.to_pylist():
                 rows, start = [], shard["start"]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelrisk.sources.tables import table_path, work_dir
 
@@ -28,3 +31,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The store and path of a URI that Spark reads, for code that runs inside tasks."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def others_aside(docs: DataFrame, used: tuple[str, ...] = ("doc_id", "text", "n_chars")) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but the used ones under names of their own, so that a stage's
+    working columns can't clash with them, and the columns that name them back."""
+    names = {c: c if c in used else f"other_column_{i}" for i, c in enumerate(docs.columns)}
+    return docs.withColumnsRenamed(names), [F.col(new).alias(old) for old, new in names.items()]

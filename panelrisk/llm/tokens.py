@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -10,6 +11,8 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 CACHED_CHARACTERS = 16 << 20
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+"""Pre-tokenizer settings under which a text may be cut at spaces."""
 # Letters of the Latin, Greek and Cyrillic blocks, which every Unicode version in use agrees on.
 END_OF_BLOCKS = 0x500
 LETTERS = re.compile(f"[{''.join(c for c in map(chr, range(END_OF_BLOCKS)) if c.isalpha())}]+")
@@ -71,7 +74,8 @@ class Encoder:
 
     Byte-level BPE never merges across a space that stands before a visible character,
     so a text may be cut there and the ids of its words joined. A text where a space
-    stands before other white space or at the end is encoded whole.
+    stands before other white space or at the end is encoded whole, and so is one that
+    contains an added token. Vocabularies with other rules for words get whole texts only.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -79,12 +83,18 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
         self.known = WordIds(self.tokenizer)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        splitter = self.tokenizer.pre_tokenizer
+        rules = json.loads(splitter.__getstate__()) if splitter else {}
+        self.by_words = self.tokenizer.normalizer is None and {k: rules.get(k) for k in BYTE_LEVEL} == BYTE_LEVEL
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for text in texts:
+            if not self.by_words or any(token in text for token in self.added):
+                yield self.known.whole(text)
+                continue
             first, *words = text.split(" ")
             ids = list(map(self.known.__getitem__, words))
             yield self.known.whole(text) if None in ids else self.known.whole(first) + b"".join(ids)

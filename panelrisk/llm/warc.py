@@ -15,11 +15,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.llm.store import fresh_path, read, stored
+from panelrisk.llm.store import file_system, fresh_path, read, stored
 from panelrisk.llm.words import utf8
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -145,7 +144,7 @@ def write_archives(pages: DataFrame, date: str = "2000-01-01T00:00:00Z", least_b
         first = next(records, None)
         if first is None:
             return
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = file_system(folder)
         store.create_dir(base, recursive=True)
         path = f"{base}/{uuid.uuid4().hex}.warc.zst"
         with store.open_output_stream(path) as out:
@@ -159,7 +158,7 @@ def read_archives(archives: DataFrame, root: str) -> DataFrame:
     """What the records say of each page, an archive per task."""
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(root)
+        store, _ = file_system(root)
         names = [c.split()[0] for c in READ.split(", ")]
         schema = pa.schema([(n, pa.string() if n in ("payload_digest", "record_type") else pa.int64()) for n in names])
         for path in (p for b in batches for p in b.column(0).to_pylist()):

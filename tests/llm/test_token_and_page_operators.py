@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from panelrisk.llm import packing, shards, urls, warc
+from panelrisk.llm import store, packing, shards, urls, warc
 from panelrisk.llm.tokens import Encoder, default_vocabulary
 
 TEXTS = [None, "", " ", "a  b", "a \n b", "end ", "it's <|endoftext|> 12", "x  y", "Grüße, 世界\n\nneu", "word " * 5000 + "last"]
@@ -104,3 +104,30 @@ def test_trees_rank_blocked_pages_higher(spark, data_root):
     judged = urls.fit(seen, suffixes).transform(urls.assembled(urls.with_features(parts.filter(unseen), suffixes)))
     rows = judged.select("rawPrediction", (F.col("ruled") == "block").cast("double").alias("label"))
     assert BinaryClassificationEvaluator().evaluate(rows) > 0.6
+
+
+def test_ids_are_those_of_the_unaltered_library():
+    from tokenizers import Tokenizer
+
+    plain, encoder = Tokenizer.from_file(default_vocabulary()), Encoder(default_vocabulary())
+    texts = ["x <|endoftext|> y", "<|endoftext|>", "a <|endoftext| > b", " two  spaces <|endoftext|>", "plain words, here."]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert encoder.by_words
+
+
+def test_other_vocabularies_get_whole_texts(tmp_path):
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    other = Tokenizer.from_file(default_vocabulary())
+    other.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    other.save(str(tmp_path / "other.json"))
+    encoder, text = Encoder(str(tmp_path / "other.json")), "words that merge across, spaces in the end"
+    assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == other.encode(text, add_special_tokens=False).ids
+
+
+def test_spark_names_of_s3_are_understood(monkeypatch):
+    seen = []
+    monkeypatch.setattr(store, "fs", type("fs", (), {"FileSystem": type("FileSystem", (), {"from_uri": seen.append})}))
+    for uri in ("s3a://bucket/folder", "s3n://bucket", "file:///s3a:/x"):
+        store.file_system(uri)
+    assert seen == ["s3://bucket/folder", "s3://bucket", "file:///s3a:/x"]
