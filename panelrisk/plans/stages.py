@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelrisk import __version__, spec
 from panelrisk.operators import ingest
 from panelrisk.sources import tables
+from panelrisk.streaming.facts import check_years
 
 STATEMENT_TABLES = ["sheet_cells", "export_files"]
 ALL_TABLES = ["sheet_cells", "export_files", "finance_tickers"]
@@ -100,12 +101,8 @@ def check_year_columns(spark: SparkSession, folder: str) -> None:
     memo = ("year_check", tables.stage_path(spark, "headers", _key(spark, folder, STATEMENT_TABLES)))
     if memo in _METADATA:
         return
-    bad = ingest.files_without_year_column(headers(spark, folder)).limit(10).collect()
-    if not bad:
-        _METADATA[memo] = True
-    if bad:
-        names = ", ".join(f"{r.file_id} ({r.file_name})" for r in bad)
-        raise ValueError(f"exports without a year column: {names}")
+    check_years(headers(spark, folder))
+    _METADATA[memo] = True
 
 
 def core_panel(spark: SparkSession, folder: str) -> DataFrame:

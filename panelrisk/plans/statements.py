@@ -230,27 +230,32 @@ def _fresh_root(spark: SparkSession, name: str) -> str:
 
 
 def incremental_statement_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Upsert exports into a stored panel batch by batch, in arrival order (by upload
-    year), replaying the last batch as a restart would; returns the stored panel."""
+    """Upsert exports into a stored panel batch by batch, in arrival order (by upload year).
+
+    Without a ``store``, the one of these inputs in the work folder is used. A further call
+    goes on after the last committed batch, and batches that came before change nothing.
+    """
     from panelrisk.streaming.incremental import PanelStore, arrival_batch, arrival_years
 
     cells = stages.cells(spark, folder)
     files = stages.export_files(spark, folder)
-    st = PanelStore(spark, store or _fresh_root(spark, "panel-store"))
+    st = PanelStore(spark, store or tables.stage_path(spark, "panel-store", stages._key(spark, folder, stages.STATEMENT_TABLES)))
     years = arrival_years(files)
     for y in years:
         st.apply_batch(cells, arrival_batch(files, y))
-    if years:
-        st.apply_batch(cells, arrival_batch(files, years[-1]))
     return st.panel().select(*PANEL_COLUMNS)
 
 
 def stream_statement_exports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Read sheet cells as a stream (the register as a static table) and maintain the
-    core panel; returns the panel once everything available is processed."""
+    core panel; returns the panel once everything available is processed.
+
+    Without a ``root``, progress is kept in the work folder under these inputs, so a further
+    call goes on where the last one stopped.
+    """
     from panelrisk.streaming.stream import StreamingPanel
 
-    root = root or _fresh_root(spark, "panel-stream")
+    root = root or tables.stage_path(spark, "panel-stream", stages._key(spark, folder, stages.STATEMENT_TABLES))
     sp = StreamingPanel(spark, root, stages.export_files(spark, folder))
     sp.run(tables.table_path(folder, "sheet_cells"), tables.SHEET_CELLS_SCHEMA, f"{root}/checkpoint")
     return sp.panel().select(*PANEL_COLUMNS)

@@ -19,9 +19,14 @@ from panelrisk.operators import ingest
 FACT_COLUMNS = ["file_id", "ticker", "exchange", "year", "indicator", "value", "recency", "col_idx", "row_idx"]
 
 
-def file_facts(cells: DataFrame, export_files: DataFrame) -> DataFrame:
-    """Winning non-blank cell per file and firm-year indicator, with its ordering key."""
+def file_facts(cells: DataFrame, export_files: DataFrame, complete: bool = True) -> DataFrame:
+    """Winning non-blank cell per file and firm-year indicator, with its ordering key.
+
+    ``complete`` files are checked as in the batch job: a header without a year column is an error.
+    """
     headers = ingest.header_cells(cells, export_files)
+    if complete:
+        check_years(headers)
     kept = ingest.firm_rows(cells, headers)
     vals = ingest.value_cells(cells, headers, kept).where(~text.is_blank(F.col("value")))
     order = F.struct("recency", "col_idx", "row_idx")
@@ -31,6 +36,12 @@ def file_facts(cells: DataFrame, export_files: DataFrame) -> DataFrame:
                        "w.col_idx", "w.row_idx")
 
 
+def check_years(headers: DataFrame) -> None:
+    """Refuse exports that have a header row but no year column."""
+    if bad := ingest.files_without_year_column(headers).limit(10).collect():
+        raise ValueError(f"exports without a year column: {', '.join(f'{r.file_id} ({r.file_name})' for r in bad)}")
+
+
 def panel_from_facts(facts: DataFrame, indicators: dict[str, str] | None = None) -> DataFrame:
     """Core panel from stored facts (same rule as the batch pivot)."""
     indicators = spec.CORE_INDICATORS if indicators is None else indicators
