@@ -152,10 +152,10 @@ def transform_report(spark: SparkSession, folder: str) -> DataFrame:
     negatives before the log, skew before and after preparation."""
     b = latest_bundle(spark, folder)
     ft = b.transform
-    raw = _raw_split(spark, folder, b)
-    wins = ft.winsorized(raw)
-    after = ft.logged(wins)
     feats = ["ros", "tat", "cr"]
+    raw = _raw_split(spark, folder, b).select("split", *feats, *[F.col(c).alias(f"r_{c}") for c in feats])
+    wins = ft.winsorized(raw).withColumns({f"w_{c}": F.col(c) for c in feats})
+    stages_of_rows = ft.logged(wins).withColumns({f"a_{c}": F.col(c) for c in feats})
     aggs = []
     for c in feats:
         lo, hi = ft.clip.get(c, (None, None))
@@ -163,10 +163,7 @@ def transform_report(spark: SparkSession, folder: str) -> DataFrame:
                  F.count_if(F.col(f"r_{c}") > hi).alias(f"ch_{c}") if hi is not None else F.lit(0).alias(f"ch_{c}"),
                  F.count_if(F.col(f"w_{c}") < 0).alias(f"ng_{c}"),
                  sf.skew_of(f"r_{c}").alias(f"sb_{c}"), sf.skew_of(f"a_{c}").alias(f"sa_{c}")]
-    joined = raw.select("ticker", "year", "split", *[F.col(c).alias(f"r_{c}") for c in feats]).join(
-        wins.select("ticker", "year", "split", *[F.col(c).alias(f"w_{c}") for c in feats]), ["ticker", "year", "split"]).join(
-        after.select("ticker", "year", "split", *[F.col(c).alias(f"a_{c}") for c in feats]), ["ticker", "year", "split"])
-    row = joined.groupBy("split").agg(*aggs)
+    row = stages_of_rows.groupBy("split").agg(*aggs)
     per = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"cl_{c}").cast("bigint").alias("clipped_low"),
                              F.col(f"ch_{c}").cast("bigint").alias("clipped_high"),
                              F.lit(bool(ft.log.get(c, False))).alias("log_applied"),

@@ -136,9 +136,11 @@ def indicator_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def junk_cell_report(spark: SparkSession, folder: str) -> DataFrame:
     """Non-blank amount cells that are not decimal text, counted per file and exact text."""
-    facts = stages.long_facts(spark, folder)
-    junk = facts.where(~text.is_blank(F.col("value")) & ~text.is_decimal_text(F.col("value")))
-    return junk.groupBy("file_id", "value").agg(F.count("*").alias("cells"))
+    # few cells are junk, so they are picked before they meet their rows and columns
+    junk = stages.cells(spark, folder).where(~text.is_blank(F.col("value")) & ~text.is_decimal_text(F.col("value")))
+    found = ingest.value_cells(junk, stages.headers(spark, folder), stages.firm_rows(spark, folder))
+    once = found.dropDuplicates(["file_id", "row_idx", "col_idx"])
+    return once.groupBy("file_id", "value").agg(F.count("*").alias("cells"))
 
 
 def export_restatements(spark: SparkSession, folder: str) -> DataFrame:

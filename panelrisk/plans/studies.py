@@ -9,7 +9,7 @@ the uncleaned statement panel (raw overview).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrisk import spec
@@ -90,8 +90,8 @@ def exchange_findings(spark: SparkSession, folder: str) -> DataFrame:
     sig = compare_by_exchange(spark, folder).where(F.col("p") < 0.05).select(
         "feature", "p", F.when(F.col("mean_hnx") > F.col("mean_hose"), "HNX").otherwise("HOSE").alias("higher"))
     ranked = stats.rank_by(sig, [F.col("p").asc(), F.col("feature").asc()])
-    total = ranked.agg(F.count("*").alias("n_significant"))
-    return ranked.join(F.broadcast(total), how="inner").select("feature", "p", "higher", "rank", "n_significant")
+    every = F.count("*").over(Window.partitionBy(F.lit(0)))  # one row per feature at most
+    return ranked.select("feature", "p", "higher", "rank", every.alias("n_significant"))
 
 
 def exchange_summary(spark: SparkSession, folder: str) -> DataFrame:
