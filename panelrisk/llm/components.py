@@ -12,7 +12,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every end of a link (columns ``a`` and ``b``, long).
 
     Each round every node moves to its smallest neighbour and the links are drawn anew
-    between the places reached, which at least halves the nodes that still have links.
+    between the places reached. Only nodes smaller than all their neighbours, or chosen by
+    one, keep links, so with hashed ids the linked nodes shrink by a steady share; ids
+    that ascend along a path would take a round each.
     """
     edges = stored(links.select("a", "b").union(links.select("b", "a")).filter("a <> b").distinct(), "links")
     labels = None

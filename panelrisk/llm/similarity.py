@@ -5,8 +5,9 @@ rare to frequent, and similar nodes share one of their first ones (the prefix).
 lists map such shingles to nodes with their place in the order. Two relations between
 sets keep the lists from being paired up in full:
 
-* places: entries are skipped where their places in the order, or shingles that one node
-  alone has, leave too few in common;
+* places: what stands before a common shingle isn't in common, so the place of an entry
+  limits the sizes of the nodes that it can still be similar to. Lists are cut into blocks
+  by size and place, and an entry meets only blocks within its limits;
 * answers: in each list, the node with the fewest shingles of its own leads. Every node is first
   compared with the leader it meets most often. Nodes similar to the same leader are
   connected through it and need no comparison among themselves, and for other pairs the
@@ -32,6 +33,7 @@ from panelrisk.llm.words import hashes, utf8, windows
 TABLE_BITS = 20
 BLOCKS = 64
 NODE_BITS = 24
+SIZE_STEPS = 16  # blocks of an index list for sizes that differ by a factor of e
 
 
 def shingles(raw: bytes, width: int) -> np.ndarray:
@@ -148,6 +150,32 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return _enough(F.least(n - i, m - j, others), n, m, percent)
 
 
+def _sizes(percent: int) -> tuple[Column, Column]:
+    """The least and greatest size that a node may have to be similar to ``n`` through the entry at ``pos``."""
+    return F.ceil(F.col("n") * percent / 100), F.floor((F.col("n") - F.col("pos")) * (100 + percent) / percent) - F.col("n")
+
+
+def _size_step(n: Column) -> Column:
+    return F.floor(F.log(n.cast("double")) * SIZE_STEPS)
+
+
+def list_block(percent: int) -> Column:
+    """The block of an entry in its list: its size step, twice, and one more if it is late.
+
+    A late entry stands too far back to be similar to a node of its own size or above.
+    """
+    return 2 * _size_step(F.col("n")) + (_sizes(percent)[1] < F.col("n")).cast("int")
+
+
+def blocks_to_meet(percent: int) -> Column:
+    """The blocks that may hold a node similar to an entry's: early entries of any size within
+    its limits, and late ones of its own size or above."""
+    least, most = _sizes(percent)
+    early = F.transform(F.sequence(_size_step(least), _size_step(most)), lambda step: 2 * step)
+    late = F.transform(F.sequence(_size_step(F.col("n")), _size_step(most)), lambda step: 2 * step + 1)
+    return F.when(most >= F.col("n"), F.concat(early, late)).when(most >= least, early)
+
+
 def _compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Add ``common``, the number of shingles that nodes ``a`` and ``b`` share."""
     sets = whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")), width)
@@ -177,11 +205,12 @@ def links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFr
     largest = (known.groupBy("item", "group").agg(F.count("*").alias("size")).groupBy("item")
                .agg(F.max(F.struct("size", "group")).alias("most"), F.count("*").alias("groups")).filter("groups > 1"))
     mixed = stored(known.join(largest.select("item", F.col("most.group").alias("largest")), "item"), "mixed-lists")
-    left, right = (mixed.select("item", *(F.col(c).alias(f"{side}_{c}") for c in mixed.columns if c != "item")) for side in "xy")
+    left = mixed.filter("group <> largest").select("item", F.explode(blocks_to_meet(percent)).alias("block"), *(F.col(c).alias(f"x_{c}") for c in mixed.columns if c != "item"))
+    right = mixed.select("item", list_block(percent).alias("block"), *(F.col(c).alias(f"y_{c}") for c in mixed.columns if c != "item"))
     bound = F.least(F.col("x_common") + F.col("y_n") - F.col("y_common"), F.col("y_common") + F.col("x_n") - F.col("x_common"))
     near = F.coalesce(F.col("x_led_by") != F.col("y_led_by"), F.lit(True)) | _enough(bound, F.col("x_n"), F.col("y_n"), percent)
     once = (F.col("y_group") == F.col("y_largest")) | (F.col("x_node") < F.col("y_node"))
-    pairs = stored(left.filter("x_group <> x_largest").join(right, "item").filter("x_group <> y_group").filter(once)
+    pairs = stored(left.join(right, ["item", "block"]).filter("x_group <> y_group").filter(once)
              .filter(_possible("x_", "y_", percent) & near)
              .select(F.col("x_node").alias("a"), F.col("x_n").alias("n"), F.col("y_node").alias("b"), F.col("y_n").alias("m")).distinct(), "pairs")
     rest = _compared(pairs, docs, width).filter(_enough(F.col("common"), F.col("n"), F.col("m"), percent))
