@@ -54,10 +54,10 @@ def altman_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_altman(restore_inputs(bundles.latest_bundle(spark, folder)))
 
 
-def altman_scored(spark: SparkSession, folder: str) -> DataFrame:
-    """``(model, label, score)`` view of the Altman scores, the input of every metric."""
+def altman_scored(spark: SparkSession, folder: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``(model, label, score)`` view of the Altman scores, the input of every metric, with some ``keys`` of the rows."""
     s = altman_scores(spark, folder)
-    return s.select(F.lit(ALTMAN).alias("model"), F.col("actual").alias("label"), "score")
+    return s.select(F.lit(ALTMAN).alias("model"), F.col("actual").alias("label"), "score", *keys)
 
 
 def altman_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrisk import spec
-from panelrisk.operators import metrics, ranks, training
+from panelrisk.operators import intervals, metrics, ranks, training
 from panelrisk.plans import bundle as bundles
 from panelrisk.plans import evaluation, stages
 from panelrisk.sources import tables
@@ -222,9 +222,9 @@ def saved_model(spark: SparkSession, folder: str, name: str) -> str:
     return f"{path}/untuned"
 
 
-def score_saved(test: DataFrame, families: list[str], locate: Callable[[str], str]) -> tuple[list[DataFrame], dict[str, str]]:
-    """``(model, label, score, cut)`` of the test rows for each saved model, and the errors of
-    models that can't be loaded or scored; these are logged and don't stop the others."""
+def score_saved(test: DataFrame, families: list[str], locate: Callable[[str], str], keys: tuple[str, ...] = ()) -> tuple[list[DataFrame], dict[str, str]]:
+    """``(model, label, score, cut)`` and the ``keys`` of the test rows for each saved model, and the errors
+    of models that can't be loaded or scored; these are logged and don't stop the others."""
     parts, errors = [], {}
     tables.work_dir(test.sparkSession)
     for name in families:
@@ -233,7 +233,7 @@ def score_saved(test: DataFrame, families: list[str], locate: Callable[[str], st
             if list(meta["features"]) != list(spec.MODEL_FEATURES):
                 raise ValueError(f"saved features {meta['features']} do not match the bundle")
             scored = training.score(model, test).select(F.lit(name).alias("model"), F.col("target").alias("label"), "score",
-                                                        F.lit(float(meta["threshold"])).alias("cut"))
+                                                        F.lit(float(meta["threshold"])).alias("cut"), *keys)
             parts.append(scored.checkpoint())
         except Exception as exc:  # isolate one model's failure
             logging.getLogger(__name__).warning("saved model %s left out: %r", name, exc)
@@ -241,11 +241,11 @@ def score_saved(test: DataFrame, families: list[str], locate: Callable[[str], st
     return parts, errors
 
 
-def _evaluated(spark: SparkSession, folder: str, families: list[str] | None) -> tuple[DataFrame, dict[str, str]]:
+def _evaluated(spark: SparkSession, folder: str, families: list[str] | None, keys: tuple[str, ...] = ()) -> tuple[DataFrame, dict[str, str]]:
     """Scores of the saved models and of the rule baseline."""
     families = list(training.FAMILIES) if families is None else families
-    parts, errors = score_saved(bundles.latest_bundle(spark, folder).split("test"), families, lambda name: saved_model(spark, folder, name))
-    baseline = evaluation.altman_scored(spark, folder).withColumn("cut", F.lit(spec.DEFAULT_CUT))
+    parts, errors = score_saved(bundles.latest_bundle(spark, folder).split("test"), families, lambda name: saved_model(spark, folder, name), keys)
+    baseline = evaluation.altman_scored(spark, folder, keys).withColumn("cut", F.lit(spec.DEFAULT_CUT))
     return reduce(DataFrame.unionByName, parts, baseline), errors
 
 
@@ -284,11 +284,24 @@ def curves(scores: DataFrame) -> DataFrame:
     return roc.unionByName(pr).unionByName(calibration)
 
 
+def _with_full_names(df: DataFrame) -> DataFrame:
+    names = F.create_map(*[F.lit(x) for pair in MODEL_NAMES.items() for x in pair])
+    return df.withColumn("model", names[F.col("model")])
+
+
 def saved_model_curves(spark: SparkSession, folder: str, families: list[str] | None = None) -> DataFrame:
     """Curves of the saved models and the rule baseline on the test rows."""
-    names = F.create_map(*[F.lit(x) for pair in MODEL_NAMES.items() for x in pair])
     scores, _ = _evaluated(spark, folder, families)
-    return curves(scores).withColumn("model", names[F.col("model")])
+    return _with_full_names(curves(scores))
+
+
+def model_lead_intervals(spark: SparkSession, folder: str, families: list[str] | None = None) -> DataFrame:
+    """How certain the test AUC and F2 of each saved model are, and whether its lead over the rule baseline could be chance.
+
+    A lead whose interval holds 0 could be. Models that can't be loaded or scored are logged and left out.
+    """
+    scores, _ = _evaluated(spark, folder, families, ("ticker", "year"))
+    return _with_full_names(intervals.lead_intervals(scores.checkpoint(), ["ticker", "year"], evaluation.ALTMAN))
 
 
 def score_rows(spark: SparkSession, folder: str, family: str = "logistic") -> DataFrame:
