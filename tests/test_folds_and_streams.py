@@ -1,3 +1,5 @@
+import contextlib
+import io
 import random
 
 import pytest
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.plans import bundle, statements
 from panelrisk.plans.sql import reference_sql
+from panelrisk.streaming.facts import file_facts
 from panelrisk.streaming.incremental import PanelStore
 from panelrisk.streaming.stream import StreamingPanel
 from comparison import compare, duckdb_frame
@@ -88,3 +91,11 @@ def test_stream_gives_the_panel(spark, data_root, tmp_path):
     got = statements.stream_statement_exports(spark, folder, root=str(tmp_path / "stream"))
     ref = duckdb_frame(reference_sql("statement_panel"), folder, ["sheet_cells", "export_files"])
     assert compare(got, ref) == []
+
+
+def test_headers_are_searched_once_per_batch(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    cells, files = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("sheet_cells", "export_files"))
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        file_facts(cells, files).explain()
+    assert plan.getvalue().count("FileScan parquet") == 2  # firm rows and value cells
