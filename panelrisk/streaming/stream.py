@@ -21,6 +21,9 @@ from panelrisk.sources import tables
 from panelrisk.streaming import facts as facts_mod
 
 FILE_PARTS = 64
+BATCHES_PER_RUN = 4
+"""Micro-batches into which a run deals what has arrived. An export whose cells are scattered over all
+of it is computed anew in each, so the work of a run grows with its input, not with input times batches."""
 
 
 class StreamingPanel:
@@ -45,12 +48,16 @@ class StreamingPanel:
         tables.write_table(facts, f"{self.root}/facts/batch_id={batch_id}")
         tables.write_table(touched, f"{self.root}/touched/batch_id={batch_id}")
 
-    def run(self, cells_path: str, schema, checkpoint: str, max_files: int = 1) -> None:
+    def run(self, cells_path: str, schema, checkpoint: str, max_files: int | None = None) -> None:
         """Process everything available in ``cells_path`` and stop (available-now trigger).
 
         With the checkpoint of an earlier run, it goes on after the last batch of that run.
-        An export that has a header but no year column by then is an error.
+        An export that has a header but no year column by then is an error. ``max_files`` is the
+        number of files in a micro-batch; by default, there are ``BATCHES_PER_RUN`` of these at most.
         """
+        if max_files is None:
+            found = self.spark.read.schema(schema).parquet(cells_path).inputFiles()
+            max_files = max(1, -(-len(found) // BATCHES_PER_RUN))
         reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(cells_path)

@@ -99,3 +99,12 @@ def test_headers_are_searched_once_per_batch(spark, data_root):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         file_facts(cells, files).explain()
     assert plan.getvalue().count("FileScan parquet") == 2  # firm rows and value cells
+
+
+def test_many_files_arrive_in_few_batches(spark, data_root, tmp_path):
+    folder, arriving = f"{data_root}/sf0.001", str(tmp_path / "sheet_cells.parquet")
+    cells = spark.read.parquet(f"{folder}/sheet_cells.parquet")
+    cells.repartition(9).write.parquet(arriving)
+    stream = StreamingPanel(spark, str(tmp_path / "stream"), spark.read.parquet(f"{folder}/export_files.parquet"))
+    stream.run(arriving, cells.schema, str(tmp_path / "checkpoint"))
+    assert len(list((tmp_path / "stream" / "touched").glob("batch_id=*"))) == 3
