@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelrisk import spec
-from panelrisk.operators import metrics, training
+from panelrisk.operators import blocks, metrics, training
 
 
 @pytest.fixture(scope="module")
@@ -145,3 +145,11 @@ def test_out_of_fold_scores_cover_each_row_once_and_tune_a_cut(rows, tmp_path):
     auc = metrics.roc_auc(oof.select(F.lit("m").alias("model"), F.col("target").alias("label"), "score"),
                           ["model"]).first()["auc"]
     assert auc > 0.9
+
+
+def test_spread_rows_are_packed_into_few_blocks_without_their_keys(spark, rows):
+    spread = blocks.packed(rows.repartition(60), training.SCALED, "fold", most=0)
+    found = spread.rdd.map(lambda b: (len(b.label), b.ids is None)).collect()
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sum(size for size, _ in found) == 240 and all(bare for _, bare in found)
+    spread.release()
