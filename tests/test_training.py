@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelrisk import spec
-from panelrisk.operators import blocks, metrics, training
+from panelrisk.operators import blocks, ensembles, metrics, training
 
 
 @pytest.fixture(scope="module")
@@ -153,3 +153,13 @@ def test_spread_rows_are_packed_into_few_blocks_without_their_keys(spark, rows):
     assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert sum(size for size, _ in found) == 240 and all(bare for _, bare in found)
     spread.release()
+
+
+def test_candidates_of_the_same_trees_walk_them_once(rows, monkeypatch):
+    params = training.FOREST.default | {"n_estimators": 6}
+    body, x = training.fit(training.FOREST, params, rows).body, rows.select(*training.UNSCALED).toPandas().to_numpy(float)
+    models = [training.Model("forest", params | {"n_estimators": n, "max_depth": d}, body) for n in (3, 6) for d in (1, 2, None)]
+    alone, walks, walk = [m.score(x) for m in models], [], ensembles.walk
+    monkeypatch.setattr(ensembles, "walk", lambda *args: walks.append(1) or walk(*args))
+    together = list(training.scores_of(models, x))
+    assert len(walks) == 6 and all(np.array_equal(a, b) for a, b in zip(alone, together, strict=True))
