@@ -4,6 +4,8 @@ import contextlib
 import io
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from panelrisk.operators import ingest
 from panelrisk.sources import workbooks
 
@@ -35,6 +37,16 @@ def test_cells_are_narrowed_before_they_are_shuffled(spark):
     assert {tuple(r) for r in ingest.pivot_panel(ingest.value_cells(cells, headers, firms), CAPTIONS).collect()} == wanted
     stored = [spark.createDataFrame(df.collect(), df.schema) for df in (headers, firms)]
     assert "SortAggregate" not in plan(ingest.firm_year_panel(cells, *stored, CAPTIONS))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    try:  # as with firm tables too large to broadcast: values are joined where they were aggregated
+        spark.conf.set(limit, "-1")
+        assert "SortMergeJoin" not in plan(ingest.firm_year_panel(cells, *stored, CAPTIONS))
+    finally:
+        spark.conf.set(limit, before)
+    far = firms.withColumn("row_idx", F.col("row_idx") + 2**62)  # row numbers that need the wide order
+    moved = cells.withColumn("row_idx", F.when(F.col("row_idx") > 0, F.col("row_idx") + 2**62).otherwise(F.col("row_idx")))
+    assert {tuple(r) for r in ingest.firm_year_panel(moved, headers, far, CAPTIONS).collect()} == wanted
 
 
 def test_workbooks_are_read_once(spark, tmp_path):
