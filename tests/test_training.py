@@ -163,3 +163,26 @@ def test_candidates_of_the_same_trees_walk_them_once(rows, monkeypatch):
     monkeypatch.setattr(ensembles, "walk", lambda *args: walks.append(1) or walk(*args))
     together = list(training.scores_of(models, x))
     assert len(walks) == 6 and all(np.array_equal(a, b) for a, b in zip(alone, together, strict=True))
+
+
+def test_a_forest_is_grown_by_several_tasks(rows, spark):
+    params = training.FOREST.default | {"n_estimators": training.TREES_PER_TASK + 3}
+    spark.sparkContext.setJobGroup("forest", "grown by several tasks")
+    try:
+        model = training.fit(training.FOREST, params, rows)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    last = status.getJobInfo(max(status.getJobIdsForGroup("forest")))
+    assert status.getStageInfo(last.stageIds[0]).numTasks == 2
+    packed, edges = blocks.packed(rows, training.FOREST.columns), training.bin_edges(rows, training.FOREST.columns)
+    whole, = training.learn(training.FOREST, [params], packed, edges)
+    assert (whole.score(packed.block.x) == model.score(packed.block.x)).all()
+
+
+def test_boosting_goes_over_binned_training_rows_alone(rows, monkeypatch):
+    packed, edges = blocks.packed(rows, training.BOOSTED.columns, "fold"), training.bin_edges(rows, training.BOOSTED.columns)
+    seen, histogram = [], ensembles.histogram
+    monkeypatch.setattr(ensembles, "histogram", lambda block, **options: seen.append((len(block.label), block.x.size)) or histogram(block, **options))
+    training.learn(training.BOOSTED, [training.BOOSTED.default | {"n_estimators": 3}], packed, edges, left_out=0)
+    assert set(seen) == {(rows.where("fold != 0").count(), 0)}
