@@ -1,5 +1,6 @@
 """Training operators on small made-up rows with a planted signal."""
 
+import pickle
 import random
 
 import numpy as np
@@ -155,6 +156,27 @@ def test_spread_rows_are_packed_into_few_blocks_without_their_keys(spark, rows):
     spread.release()
 
 
+def test_branches_over_spread_rows_grow_in_one_task_each(spark, rows, monkeypatch):
+    family, params = training.FOREST, training.FOREST.default | {"n_estimators": 12}
+    edges, spread = training.bin_edges(rows, family.columns), blocks.packed(rows, family.columns, "fold", most=0)
+    whole = blocks.packed(rows, family.columns, "fold")
+    expected, = training.learn(family, [params], whole, edges, left_out=1)
+    monkeypatch.setattr(training, "ROWS_PER_BRANCH", 60)
+    monkeypatch.setattr(training, "TREES_IN_STEP", 8)
+    sums, total = [], blocks.Spread.total
+    monkeypatch.setattr(blocks.Spread, "total", lambda self, measure: sums.append(1) or total(self, measure))
+    found, = training.learn(family, [params], spread, edges, left_out=1)
+    assert len(sums) < 12  # one for the labels, then one for each level at the top of two lots of trees
+    assert found.score(whole.block.x) == pytest.approx(expected.score(whole.block.x), abs=1e-9)
+    spread.release()
+
+
+def test_sums_take_pickled_gradients_as_numpys_own_complex_type():
+    block = blocks.Block(np.empty((3, 0)), np.ones(3), np.zeros(3), np.zeros(3, np.uint64)).with_state(pull=np.ones((1, 3), complex))
+    pulled = ensembles.pulls(pickle.loads(pickle.dumps(block)), 0, slice(0, 3))
+    assert pulled.dtype is np.dtype(complex)  # another object of the same type slows sums down many times
+
+
 def test_candidates_of_the_same_trees_walk_them_once(rows, monkeypatch):
     params = training.FOREST.default | {"n_estimators": 6}
     body, x = training.fit(training.FOREST, params, rows).body, rows.select(*training.UNSCALED).toPandas().to_numpy(float)
